@@ -26,7 +26,7 @@ def parse_date(c: Column | str, fmt: str) -> Column:
     ``09.01.2018``; impossible dates such as ``31.02.2018`` become NULL so
     that validation can count them.
     """
-    return F.try_to_date(col_or_name(c), F.lit(fmt))
+    return F.try_to_date(col_or_name(c), fmt)
 
 
 def cut_code(c: Column | str, n: int = 3) -> Column:

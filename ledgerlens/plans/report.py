@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens import schemas
 from ledgerlens.functions.columns import (
@@ -21,6 +22,10 @@ from ledgerlens.sources.feeds import FeedTables
 from ledgerlens.sources.report_csv import read_csv_by_header, write_csv
 from ledgerlens.sources.warehouse import Warehouse
 
+# Report amounts narrowed before adding or subtracting them: decimal(38,8) + decimal(38,8)
+# would lose decimals, decimal(36,8) sums stay exact (the amounts fit in 28 integer digits).
+NARROW = T.DecimalType(36, 8)
+
 REPORT_KEY = ["from_date", "to_date", "chapter", "ledger_account", "characteristic"]
 MONTH_ARGUMENTS = (dt.date(2018, 2, 1), dt.date(2018, 3, 1), dt.date(2018, 4, 1))
 
@@ -71,12 +76,14 @@ def report_diff(copy: DataFrame, original: DataFrame, column: str = "balance_in_
 def identity_check(report: DataFrame) -> DataFrame:
     """Rows whose closing total differs from opening total plus signed turnover."""
     c = F.col("characteristic")
-    expected = (F.when(c == F.lit(ACTIVE), F.col("balance_in_total") + F.col("turn_deb_total") - F.col("turn_cre_total"))
-                .when(c == F.lit(PASSIVE), F.col("balance_in_total") - F.col("turn_deb_total") + F.col("turn_cre_total"))
-                .otherwise(F.col("balance_in_total"))).cast(WIDE)
+    # Narrowed so that two additions stay exact at 8 decimals.
+    b, d, k = (F.col(n).cast(NARROW) for n in ("balance_in_total", "turn_deb_total", "turn_cre_total"))
+    expected = (F.when(c == F.lit(ACTIVE), b + d - k).when(c == F.lit(PASSIVE), b - d + k)
+                .otherwise(b)).cast(WIDE)
     return (report.select(*REPORT_KEY, expected.alias("expected_out"), "balance_out_total")
             .where(F.col("balance_out_total") != F.col("expected_out"))
-            .withColumn("difference", (F.col("balance_out_total") - F.col("expected_out")).cast(WIDE)))
+            .withColumn("difference", (F.col("balance_out_total").cast(NARROW) - F.col("expected_out").cast(NARROW))
+                        .cast(WIDE)))
 
 
 def chapter_totals(report: DataFrame) -> DataFrame:
@@ -94,18 +101,20 @@ def period_compare(report: DataFrame) -> DataFrame:
                            F.lag("to_date").over(order).alias("prev_to")).where(F.col("prev_from").isNotNull())
     key = ["chapter", "ledger_account", "characteristic"]
     curr = report.join(pairs, ["from_date", "to_date"]).select(
-        F.col("from_date").alias("month"), *key, F.col("balance_out_total").alias("curr_out"))
-    prev = (report.join(pairs.select("prev_from", "prev_to", F.col("from_date").alias("month")),
-                        (report.from_date == F.col("prev_from")) & (report.to_date == F.col("prev_to")))
-            .select("month", *key, F.col("balance_out_total").alias("prev_out")))
-    cond = (curr.month == prev.month) & curr.chapter.eqNullSafe(prev.chapter) & curr.ledger_account.eqNullSafe(prev.ledger_account) \
-        & curr.characteristic.eqNullSafe(prev.characteristic)
-    joined = curr.join(prev, cond, "full")
-    return joined.select(
-        F.coalesce(curr.month, prev.month).alias("month"),
-        *[F.coalesce(curr[k], prev[k]).alias(k) for k in key],
-        prev.prev_out, curr.curr_out,
-        (F.coalesce(curr.curr_out, zero(WIDE)) - F.coalesce(prev.prev_out, zero(WIDE))).cast(WIDE).alias("change"))
+        F.col("from_date").alias("month"), *[F.col(k).alias(f"c_{k}") for k in key],
+        F.col("balance_out_total").alias("curr_out"))
+    prev = (report.withColumnsRenamed({"from_date": "prev_from", "to_date": "prev_to"})
+            .join(pairs.select("prev_from", "prev_to", F.col("from_date").alias("p_month")), ["prev_from", "prev_to"])
+            .select("p_month", *[F.col(k).alias(f"p_{k}") for k in key], F.col("balance_out_total").alias("prev_out")))
+    cond = F.col("month") == F.col("p_month")
+    for k in key:
+        cond = cond & F.col(f"c_{k}").eqNullSafe(F.col(f"p_{k}"))
+    return curr.join(prev, cond, "full").select(
+        F.coalesce("month", "p_month").alias("month"),
+        *[F.coalesce(f"c_{k}", f"p_{k}").alias(k) for k in key],
+        "prev_out", "curr_out",
+        (F.coalesce("curr_out", zero(WIDE)).cast(NARROW) - F.coalesce("prev_out", zero(WIDE)).cast(NARROW))
+        .cast(WIDE).alias("change"))
 
 
 def balance_sheet(balances: DataFrame, accounts: DataFrame, day: dt.date) -> DataFrame:

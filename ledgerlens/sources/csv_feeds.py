@@ -20,6 +20,8 @@ from ledgerlens.functions.columns import parse_date
 
 BOM = "﻿"
 LINE_SEQ = "line_seq"
+# Sequence numbers per numbering bucket when lines are put in feed order.
+SEQ_BUCKET = 1 << 20
 
 
 def normalize_header(name: str) -> str:
@@ -32,8 +34,9 @@ def read_raw(spark: SparkSession, path: str, spec: schemas.FeedSpec) -> DataFram
            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = raw.toDF(*[normalize_header(c) for c in raw.columns])
-    order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                     F.monotonically_increasing_id())
+    order = F.struct(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("file_block_start"),
+                     F.monotonically_increasing_id().alias("row"))
     return renamed.withColumn(LINE_SEQ, order)
 
 
@@ -72,29 +75,29 @@ def read_feed_csv(spark: SparkSession, path: str, spec: schemas.FeedSpec,
     return typed, {"bad_value": F.col("_bad")}
 
 
-def with_position(df: DataFrame, order: str) -> DataFrame:
+def with_position(df: DataFrame, order: str, bucket: Column) -> DataFrame:
     """Add ``pos``, the 0-based rank of each row by ``order``, without one global task.
 
-    Rows are range-partitioned on the order, each partition numbers its rows,
-    and partition offsets come from the per-partition counts (one small row
-    per partition).
+    ``bucket`` must be ordered consistently with ``order`` (every row of a
+    smaller bucket comes first).  Rows are numbered inside their bucket, and
+    each bucket's offset is the running count of the buckets before it,
+    computed over one small row per bucket.
     """
-    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1)
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running offset is over a handful of rows.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, "_part").withColumn("pos", F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
-
-
-def compare_in_order(read: DataFrame, read_order: str, table: DataFrame, table_order: str,
-                     columns: list[str]) -> DataFrame:
+    tagged = df.withColumn("_bucket", bucket)
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order)) - 1)
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, "_bucket").withColumn("pos", F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset"))
+
+
+def compare_in_order(read: DataFrame, read_order: str, read_bucket: Column, table: DataFrame, table_order: str,
+                     table_bucket: Column, columns: list[str]) -> DataFrame:
     """One row: ``row_count`` of ``read`` and ``matches``, true when both hold equal rows
     (NULLs equal) at every position."""
-    a = with_position(read.select(*columns, read_order), read_order)
-    b = with_position(table.select(*columns, table_order), table_order)
+    a = with_position(read.select(*columns, read_order), read_order, read_bucket)
+    b = with_position(table.select(*columns, table_order), table_order, table_bucket)
     a = a.select("pos", F.lit(True).alias("_in_a"), *[F.col(c).alias(f"a_{c}") for c in columns])
     b = b.select("pos", *[F.col(c).alias(f"b_{c}") for c in columns])
     equal = F.lit(True)
@@ -122,10 +125,13 @@ def feed_file_report(spark: SparkSession, files: dict[str, str], folder: str) ->
         schema = T.StructType([f for f in table.schema.fields if f.name != "feed_seq"])
         typed, _ = read_feed_csv(spark, path, spec, schema)
         if "feed_seq" in table.columns:
-            order = "feed_seq"
+            order, bucket = "feed_seq", F.floor(F.col("feed_seq") / F.lit(SEQ_BUCKET))
         else:
-            table, order = table.withColumn("_row", F.monotonically_increasing_id()), "_row"
-        one = compare_in_order(typed, LINE_SEQ, table, order, schema.fieldNames()).select(
+            # Stored order: the id's upper bits are the scan partition, its lower bits the row in it.
+            table = table.withColumn("_row", F.monotonically_increasing_id())
+            order, bucket = "_row", F.shiftright("_row", 33)
+        block = F.struct(F.col(LINE_SEQ).getField("file_path"), F.col(LINE_SEQ).getField("file_block_start"))
+        one = compare_in_order(typed, LINE_SEQ, block, table, order, bucket, schema.fieldNames()).select(
             F.lit(feed).alias("feed"), "row_count", "matches")
         out = one if out is None else out.unionByName(one)
     return out
