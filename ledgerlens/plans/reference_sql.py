@@ -119,6 +119,8 @@ _ALL_MONTHS = (_JAN.replace("members AS", "members_j AS").replace("FROM members
                .replace("vals AS", "vals_f AS").replace("FROM vals GROUP", "FROM vals_f GROUP"),
                _MAR.replace("members AS", "members_m AS").replace("FROM members m", "FROM members_m m")
                .replace("vals AS", "vals_m AS").replace("FROM vals GROUP", "FROM vals_m GROUP"))
+_MID = _f101("2018-02-15", "2018-01-01", "2018-02-14", "2017-12-31").replace("members AS", "members_x AS") \
+    .replace("FROM members m", "FROM members_x m").replace("vals AS", "vals_x AS").replace("FROM vals GROUP", "FROM vals_x GROUP")
 _REPORT = "report AS (SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180301 UNION ALL SELECT * FROM f101_20180401)"
 _MARTS = (_DIMS, _turnover(), _OPENING, _balances())
 
@@ -145,6 +147,8 @@ MART_COMPLETENESS_SQL = _with(*_MARTS, _PER_DAY) + \
 
 F101_REPORT_SQL = _with(*_MARTS, _JAN) + " SELECT * FROM f101_20180201"
 MONTHLY_CLOSE_SQL = F101_REPORT_SQL
+F101_MID_MONTH_PERIOD_SQL = _with(*_MARTS, _ALL_MONTHS[0], _MID) + \
+    " SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180215"
 F101_REPORT_ALL_MONTHS_SQL = _with(*_MARTS, *_ALL_MONTHS, _REPORT) + " SELECT * FROM report"
 EXPORT_F101_SQL = F101_REPORT_ALL_MONTHS_SQL
 IMPORT_F101_SQL = _with(*_MARTS, _JAN) + " SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180201"

@@ -218,6 +218,19 @@ def f101_period_compare(spark: SparkSession, folder: str) -> DataFrame:
     return period_compare(wh.read(schemas.F101))
 
 
+def f101_mid_month_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Form 101 run for 2018-02-01 and for 2018-02-15, both stored.
+
+    The mid-month run covers 2018-01-01 to 2018-02-14; it has its own
+    period key, so it is stored beside January instead of replacing it.
+    """
+    mid = dt.date(2018, 2, 15)
+    wh, log, feeds = _marts_until(spark, folder, reporting_period(mid)[1])
+    f101_job(wh, log, feeds, MONTH_ARGUMENTS[0])
+    f101_job(wh, log, feeds, mid)
+    return wh.read(schemas.F101)
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the stored report."""
     wh, _, _ = stored_months(spark, folder)

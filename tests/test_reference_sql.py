@@ -54,6 +54,7 @@ QUERIES = {
     "mart_completeness": marts.mart_completeness,
     "f101_report": report.f101_report,
     "f101_report_all_months": report.f101_report_all_months,
+    "f101_mid_month_period": report.f101_mid_month_period,
     "f101_identity_check": report.f101_identity_check,
     "f101_chapter_totals": report.f101_chapter_totals,
     "f101_period_compare": report.f101_period_compare,
