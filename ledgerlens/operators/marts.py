@@ -107,8 +107,9 @@ def roll_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
 
     The day-by-day chain is one window: versions are clipped to the range and
     labelled with the unbroken run of validity they belong to, expanded to
-    days, joined to their turnover, and summed cumulatively per (account,
-    run).  A run that begins on ``start`` starts from ``previous``; any other
+    days, matched with their turnover, and summed cumulatively per (account,
+    run).  Both windows are partitioned by account, so the day rows are
+    shuffled once.  A run that begins on ``start`` starts from ``previous``; any other
     run starts from 0.  A window partition holds at most one row per day, so
     hot accounts do not skew it.  Versions must not overlap.
     """
@@ -119,17 +120,27 @@ def roll_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
         F.coalesce(F.col("balance_out").cast(MONEY), zero()).alias("base"),
         F.coalesce(F.col("balance_out_rub").cast(MONEY), zero()).alias("base_rub"),
     )
-    days = (runs.select("account_rk", "char_type", "run_start",
-                        F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"))
-            .join(base, ["account_rk", "run_start"], "left"))
-    moves = turnover.where(F.col("on_date").between(date_lit(start), date_lit(end))).select(
-        "on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
-    joined = days.join(moves, ["account_rk", "on_date"], "left")
+    # The opening value is attached per version, before versions become days.
+    days = (runs.join(base, ["account_rk", "run_start"], "left")
+            .select("account_rk", F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"),
+                    "char_type", "run_start", "base", "base_rub"))
+    amounts = ["debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"]
+    moves = turnover.where(F.col("on_date").between(date_lit(start), date_lit(end))).select("account_rk", "on_date", *amounts)
+    # Day rows and turnover rows meet in one account-partitioned window: a day's
+    # turnover row sorts just before it.  Turnover on days without a valid
+    # version finds no day row and drops out.
+    both = days.withColumn("_kind", F.lit(1)).unionByName(moves.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    by_account = Window.partitionBy("account_rk").orderBy("on_date", "_kind")
+    same_day_move = (F.lag("_kind").over(by_account) == 0) & (F.lag("on_date").over(by_account) == F.col("on_date"))
+    attached = both.select(
+        "account_rk", "on_date", "_kind", "char_type", "run_start", "base", "base_rub",
+        *[F.when(same_day_move, F.lag(a).over(by_account)).alias(a) for a in amounts],
+    ).where(F.col("_kind") == 1)
     chain = Window.partitionBy("account_rk", "run_start").orderBy("on_date") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     native = F.sum(signed_movement("debet_amount", "credit_amount")).over(chain)
     rub = F.sum(signed_movement("debet_amount_rub", "credit_amount_rub")).over(chain)
-    return joined.select(
+    return attached.select(
         "on_date", "account_rk",
         (F.coalesce(F.col("base"), zero()) + native).cast(MONEY).alias("balance_out"),
         (F.coalesce(F.col("base_rub"), zero()) + rub).cast(MONEY).alias("balance_out_rub"),

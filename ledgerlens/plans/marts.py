@@ -57,11 +57,17 @@ class DetailTables:
         return self.wh.read(schemas.LEDGER)
 
 
-def turnover_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date) -> int:
-    """Replace every day of ``[start, end]`` in the turnover mart."""
+def turnover_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date,
+                 check_versions: bool = True) -> int:
+    """Replace every day of ``[start, end]`` in the turnover mart.
+
+    Fails, and logs the failure, when account versions overlap;
+    ``check_versions=False`` skips that check for a caller that made it.
+    """
     with log.run(schemas.TURNOVER) as run:
         accounts = inputs.accounts()
-        require_no_overlaps(accounts)
+        if check_versions:
+            require_no_overlaps(accounts)
         rows = marts.account_turnover(inputs.postings(), accounts, inputs.rates(), start, end)
         run.rows_loaded = wh.replace_days(schemas.TURNOVER, rows, start, end)
     return run.rows_loaded
@@ -73,7 +79,8 @@ def opening_job(wh: Warehouse, inputs, day: dt.date) -> int:
     return wh.replace_days(schemas.BALANCE_MART, rows, day, day)
 
 
-def balance_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date) -> int:
+def balance_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date,
+                check_versions: bool = True) -> int:
     """Replace every day of ``[start, end]`` in the balance mart.
 
     Chains from the stored balance rows of ``start − 1`` and the stored
@@ -81,7 +88,8 @@ def balance_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date
     """
     with log.run(schemas.BALANCE_MART) as run:
         accounts = inputs.accounts()
-        require_no_overlaps(accounts)
+        if check_versions:
+            require_no_overlaps(accounts)
         wh.ensure(schemas.BALANCE_MART)
         wh.ensure(schemas.TURNOVER)
         previous = wh.read_days(schemas.BALANCE_MART, start - ONE_DAY, start - ONE_DAY)
@@ -105,7 +113,7 @@ def _record_days(wh: Warehouse, backfill_id: str, start: dt.date, end: dt.date,
     days = day_spine(spark, lo, hi).select(
         F.lit(backfill_id).alias("backfill_id"), F.lit(start).alias("range_start"), F.lit(end).alias("range_end"),
         "on_date", F.lit(_now()).alias("finished_at"))
-    wh.append(schemas.MART_PROGRESS, days)
+    wh.append(schemas.MART_PROGRESS, days.coalesce(1))
 
 
 def build_days(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date, first: dt.date,
@@ -118,9 +126,11 @@ def build_days(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date,
     """
     backfill_id = backfill_id or uuid.uuid4().hex
     wh.ensure(schemas.MART_PROGRESS)
+    checked = False
     for lo, hi in _chunks(first, end, chunk_days):
-        turnover_job(wh, log, inputs, lo, hi)
-        balance_job(wh, log, inputs, lo, hi)
+        turnover_job(wh, log, inputs, lo, hi, check_versions=not checked)
+        checked = True
+        balance_job(wh, log, inputs, lo, hi, check_versions=False)
         _record_days(wh, backfill_id, start, end, lo, hi)
         if on_chunk:
             on_chunk(lo, hi)

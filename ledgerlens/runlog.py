@@ -35,7 +35,7 @@ class RunLog:
 
     def _event(self, run: Run, status: str, end_time, rows, error) -> None:
         row = (run.log_id, run.start_time, end_time, run.table_name, status, rows, error)
-        self.wh.append(RUN_LOG, self.wh.spark.createDataFrame([row], RUN_LOG_SCHEMA))
+        self.wh.append(RUN_LOG, self.wh.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1))
 
     @contextmanager
     def run(self, table_name: str):

@@ -82,7 +82,7 @@ class Warehouse:
     def ensure(self, table: str) -> None:
         """Create the table, empty, if it does not exist yet."""
         if not self.exists(table):
-            empty = self.spark.createDataFrame([], self.schema(table))
+            empty = self.spark.createDataFrame([], self.schema(table)).coalesce(1)
             self._writer(empty, table).mode("overwrite").parquet(self.path(table))
 
     def ensure_all(self, tables: Iterable[str] | None = None) -> None:
@@ -140,10 +140,16 @@ class Warehouse:
         self._writer(observed, table).mode("append").parquet(self.path(table))
         return int(obs.get["rows"])
 
-    def _partition_files(self, table: str) -> set[str]:
-        if not self.exists(table):
-            return set()
-        return set(self.spark.read.schema(self.schema(table)).parquet(self.path(table)).inputFiles())
+    def _partition_files(self, table: str, rel_dirs: Iterable[str]) -> set[str]:
+        """Data files now in the listed partition folders (only those folders are listed)."""
+        fs, _ = self._fs_path(self.root)
+        found = set()
+        for rel in rel_dirs:
+            _, p = self._fs_path(f"{self.path(table)}/{rel}")
+            if fs.exists(p):
+                found |= {str(st.getPath()) for st in fs.listStatus(p)
+                          if not st.getPath().getName().startswith(("_", "."))}
+        return found
 
     def replace_partitions(self, table: str, df: DataFrame, keys: Iterable[dict[str, object]],
                            stage: bool = False) -> int:
@@ -159,16 +165,16 @@ class Warehouse:
         wanted = {self._partition_dir(parts, k) for k in keys}
         if stage:
             df = self._stage(df, table)
-        before = {f for f in self._partition_files(table) if self._dir_of(f, parts) in wanted}
+        before = self._partition_files(table, wanted)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         (self._writer(observed, table).mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .parquet(self.path(table)))
         # Files that survived the write belong to partitions the new rows did not reach.
-        stale = {self._dir_of(f, parts) for f in before & self._partition_files(table)}
+        stale = {self._dir_of(f, parts) for f in before & self._partition_files(table, wanted)}
         data_fields = [f for f in self.schema(table).fields if f.name not in parts]
         for rel in sorted(stale):
-            empty = self.spark.createDataFrame([], T.StructType(data_fields))
+            empty = self.spark.createDataFrame([], T.StructType(data_fields)).coalesce(1)
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/{rel}")
         return int(obs.get["rows"])
 
