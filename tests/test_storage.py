@@ -71,8 +71,9 @@ def test_currency_codes_cut_to_three_characters(spark):
 
 def test_replace_days_empties_a_day_and_keeps_others(spark):
     wh = Warehouse.fresh(spark, "days")
-    rows = lambda *days: spark.createDataFrame(
-        [(d, 1, Decimal(1), Decimal(1)) for d in days], schemas.BALANCE_MART_SCHEMA)
+    def rows(*days):
+        return spark.createDataFrame([(d, 1, Decimal(1), Decimal(1)) for d in days], schemas.BALANCE_MART_SCHEMA)
+
     wh.replace_days(schemas.BALANCE_MART, rows(D(2018, 1, 1), D(2018, 1, 2), D(2018, 1, 3)), D(2018, 1, 1), D(2018, 1, 3))
     wh.replace_days(schemas.BALANCE_MART, rows(D(2018, 1, 2)), D(2018, 1, 1), D(2018, 1, 2))
     days = sorted(r["on_date"] for r in wh.read(schemas.BALANCE_MART).collect())
