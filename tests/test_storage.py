@@ -13,6 +13,7 @@ from ledgerlens import schemas
 from ledgerlens.operators.validation import FeedRejected
 from ledgerlens.plans import loads, report
 from ledgerlens.runlog import RunLog
+from ledgerlens.sources.feeds import FeedTables
 from ledgerlens.sources.report_csv import read_csv_by_header, write_csv
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -71,6 +72,7 @@ def test_currency_codes_cut_to_three_characters(spark):
 
 def test_replace_days_empties_a_day_and_keeps_others(spark):
     wh = Warehouse.fresh(spark, "days")
+
     def rows(*days):
         return spark.createDataFrame([(d, 1, Decimal(1), Decimal(1)) for d in days], schemas.BALANCE_MART_SCHEMA)
 
@@ -108,3 +110,35 @@ def test_import_appends_by_name_every_run(spark):
     assert copy.count() == 8
     assert copy.where(F.col("turn_cre_val").isNotNull()).count() == 0
     assert report.report_diff(copy, wh.read(schemas.F101)).count() == 0
+
+
+class _FeedsWithOneBroken:
+    """The test folder's feeds, with a NULL-key line added to one of them."""
+
+    def __init__(self, spark, folder, broken):
+        self.feeds = FeedTables(spark, folder)
+        self.broken = broken
+
+    def feed(self, table):
+        feed = self.feeds.feed(table)
+        if table != self.broken:
+            return feed
+        bad = feed.limit(1).withColumn("account_rk", F.lit(None).cast("long"))
+        return feed.unionByName(bad)
+
+
+def test_detail_layer_load_stops_at_the_first_rejected_feed(spark, small_dir):
+    wh = Warehouse.fresh(spark, "layer")
+    log = RunLog(wh)
+    broken = schemas.LOAD_ORDER[2]
+    results = loads.load_detail_layer(wh, log, _FeedsWithOneBroken(spark, small_dir, broken))
+    assert [(t, s) for t, s, _ in results] == [(schemas.LOAD_ORDER[0], "success"),
+                                               (schemas.LOAD_ORDER[1], "success"), (broken, "error")]
+    assert loads.failed(results)
+    for table in schemas.LOAD_ORDER[:2]:
+        assert wh.read(table).count() > 0
+    for table in schemas.LOAD_ORDER[2:]:
+        assert wh.read(table).count() == 0
+    logged = sorted((r["table_name"], r["status"]) for r in log.runs().collect())
+    assert logged == sorted([(schemas.LOAD_ORDER[0], "success"), (schemas.LOAD_ORDER[1], "success"),
+                             (broken, "error")])
