@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from ledgerlens import schemas
 from ledgerlens.operators import marts
@@ -44,6 +45,19 @@ def test_balance_window_is_partitioned_by_account(spark, small_dir):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_balance_chain_shuffles_its_day_rows_once(spark, small_dir):
+    f = FeedTables(spark, small_dir)
+    accounts, rates = f.accounts(), f.rates()
+    turnover = marts.account_turnover(f.postings(), accounts, rates, schemas.RANGE_START, schemas.RANGE_END)
+    previous = marts.opening_balances(f.balances(), accounts, rates, schemas.OPENING_DAY)
+    text = _formatted(marts.roll_balances(accounts, turnover, previous, schemas.RANGE_START, schemas.RANGE_END))
+    # The window that picks up each day's turnover and the running sum per
+    # (account, run) both use the one account-partitioned exchange.
+    assert re.search(r"windowspecdefinition\(account_rk#\d+L, run_start", text)
+    assert not re.search(r"hashpartitioning\(account_rk#\d+L, run_start", text)
+    assert "SinglePartition" not in text
+
+
 def test_top_k_keeps_only_k_rows_per_partition_before_the_shuffle(spark, small_dir):
     df = analytics.top_accounts_by_turnover(analytics.MartFrames(spark, small_dir).turnover())
     assert "WindowGroupLimit" in _formatted(df)
