@@ -17,13 +17,13 @@ def last_row_per_key(batch: DataFrame, keys: Sequence[str], seq: str = "feed_seq
                      columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: all values from the line with the greatest ``seq``.
 
-    Lines with an equal ``seq`` are copies of one line, so which one is
-    taken does not matter.  ``columns`` (default: all but ``seq``) are
-    returned after the keys.
+    Lines with an equal ``seq`` are copies of one line, so each column can be
+    taken on its own and the values still come from one line.  Taking them
+    one by one lets Spark drop the columns a caller does not use, down to the
+    scan.  ``columns`` (default: all but ``seq``) are returned after the keys.
     """
     values = [c for c in (columns or batch.columns) if c not in keys and c != seq]
-    winner = F.max_by(F.struct(*values), F.col(seq)).alias("_w")
-    return batch.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values])
+    return batch.groupBy(*keys).agg(*[F.max_by(c, F.col(seq)).alias(c) for c in values])
 
 
 def last_and_first_per_key(batch: DataFrame, keys: Sequence[str], last_cols: Sequence[str],
@@ -32,10 +32,8 @@ def last_and_first_per_key(batch: DataFrame, keys: Sequence[str], last_cols: Seq
     first_cols = [c for c in batch.columns if c not in keys and c != seq and c not in last_cols]
     return (
         batch.groupBy(*keys)
-        .agg(F.max_by(F.struct(*last_cols), F.col(seq)).alias("_l"),
-             F.min_by(F.struct(*first_cols), F.col(seq)).alias("_f"))
-        .select(*keys, *[F.col(f"_l.{c}").alias(c) for c in last_cols],
-                *[F.col(f"_f.{c}").alias(c) for c in first_cols])
+        .agg(*[F.max_by(c, F.col(seq)).alias(c) for c in last_cols],
+             *[F.min_by(c, F.col(seq)).alias(c) for c in first_cols])
     )
 
 

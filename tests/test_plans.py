@@ -35,6 +35,9 @@ def test_turnover_plan(spark, small_dir):
         assert slow not in text
     # Only the columns the job uses are read from the posting feed.
     assert "ReadSchema: struct<oper_date:date,credit_account_rk:bigint,debet_account_rk:bigint,credit_amount" in text
+    # The last-line-per-key merge of accounts reads only what the join needs.
+    assert "ReadSchema: struct<data_actual_date:date,data_actual_end_date:date,account_rk:bigint,currency_rk:bigint," \
+           "feed_seq:bigint>" in text
 
 
 def test_balance_window_is_partitioned_by_account(spark, small_dir):
