@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bpe import text_blocks
-from ledgerlens.llm.storage import read_table
+from ledgerlens.llm.storage import materialize, read_table
 
 UNDETERMINED = "und"
 WORDS = re.compile(r"[^\W\d_]+")
@@ -214,6 +214,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                                        "lang_pred", "score")
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a language; texts that are null or without letters go."""
+    rejected = identify_languages(docs).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
+    return docs.join(materialize(rejected, "texts-without-language"), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_languages(read_table(spark, folder, "documents"))

@@ -110,10 +110,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                       max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: each group keeps its smallest id."""
+    """The rows of ``docs`` without near duplicates: each group keeps its smallest id.
+
+    Rows that repeat an id stay or go together; rows with a null id stay.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    others = groups.where("id > component").select(F.col("id").alias(id_col))
-    return docs.join(others, id_col, "left_anti")
+    others = materialize(groups.where("id > component").select(F.col("id").alias(id_col)), "later-copies")
+    return docs.join(others, id_col, "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
