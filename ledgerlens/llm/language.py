@@ -26,6 +26,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 FEATURE_BITS = 18
 LONGEST_GRAM = 4
 REMEMBERED_WORDS = 400_000
+# Longer lines are learned in parts of this length.
+TRAINING_WORDS = 100
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,8 +112,9 @@ def train(texts: list[tuple[str, str]], turns: int = 30, rate: float = 0.3, seed
     how languages switch.
     """
     languages = sorted({language for _, language in texts})
-    lines = [(words, languages.index(language)) for text, language in texts
-             for line in text.lower().split("\n") if (words := WORDS.findall(line))]
+    lines = [(words[at:at + TRAINING_WORDS], languages.index(language)) for text, language in texts
+             for line in text.lower().split("\n") for words in [WORDS.findall(line)]
+             for at in range(0, len(words), TRAINING_WORDS)]
     draw = np.random.default_rng(seed).permutation(len(lines)).tolist()
     sequences = [pair for i, j in enumerate(draw) for pair in (lines[i], lines[j])]
     lengths = np.array([len(words) for words, _ in sequences], dtype=np.int64).reshape(-1, 2).sum(axis=1)
@@ -161,7 +164,7 @@ def label_documents(texts: list[str | None], model: LanguageModel, known: dict[s
     sizes = np.array([sum(map(len, ls)) for ls in lines], dtype=np.int64)
     document = np.repeat(np.arange(len(texts)), sizes)
     shares = np.stack([np.bincount(document, p, minlength=len(texts)) for p in labels.T], axis=1)
-    shares /= np.maximum(sizes, 1)[:, None]
+    shares = shares / np.maximum(sizes, 1)[:, None]
     lettered = [any(c.isalpha() for line in ls for w in line for c in w) for ls in lines]
     best = shares.argmax(axis=1)
     names = [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
