@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import read_table
 
 # Words whose ids each worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -165,7 +165,7 @@ def byte_level_encoder(path: str) -> ByteLevelEncoder:
     return ByteLevelEncoder(path)
 
 
-def text_blocks(texts: pa.Array, most_chars: int = 8_000_000) -> Iterator[list[str | None]]:
+def text_blocks(texts: pa.Array, most_chars: int = 2_000_000) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``most_chars`` characters; a longer text stands alone."""
     block, size = [], 0
     for text in texts:

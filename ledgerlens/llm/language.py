@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 FEATURE_BITS = 18
 LONGEST_GRAM = 4
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 # Longer lines are learned in parts of this length.
 TRAINING_WORDS = 100
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -183,7 +183,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         table = [np.zeros((0, len(shared.value.languages)))]
         for batch in batches:
             done = 0
-            for texts in text_blocks(batch.column(1), 4_000_000):
+            for texts in text_blocks(batch.column(1)):
                 names, scores = label_documents(texts, shared.value, known, table)
                 yield pa.record_batch([batch.column(0).slice(done, len(texts)), pa.array(names, pa.string()),
                                        pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"])

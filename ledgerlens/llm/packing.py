@@ -27,7 +27,7 @@ from ledgerlens.llm.storage import materialize, read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 150_000
 # Pieces of one length are ranked in this many groups, so that a very common length has no single task.
 RANK_GROUPS = 512
 
