@@ -17,7 +17,7 @@ from ledgerlens.functions.columns import (
     currency_class, date_lit, ledger_prefix, month_start, money_sum, zero,
 )
 from ledgerlens.operators import marts
-from ledgerlens.operators.temporal import join_version_on_day, versions_as_of, versions_overlapping
+from ledgerlens.operators.temporal import join_version_on_day, require_no_overlaps, versions_as_of, versions_overlapping
 from ledgerlens.schemas import MONEY, WIDE
 from ledgerlens.sources.feeds import FeedTables
 
@@ -25,23 +25,32 @@ FEB = (dt.date(2018, 2, 1), dt.date(2018, 2, 28))
 
 
 class MartFrames:
-    """Turnover and balance marts for a range, as lazy DataFrames over feeds."""
+    """Turnover and balance marts for a range, as lazy DataFrames over feeds.
+
+    The first use of the account versions fails if any of them overlap,
+    because such versions would double the sums.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, start: dt.date = schemas.RANGE_START,
                  end: dt.date = schemas.RANGE_END, opening_day: dt.date = schemas.OPENING_DAY):
         self.feeds = FeedTables(spark, folder)
         self.start, self.end, self.opening_day = start, end, opening_day
+        self._checked = False
 
     def accounts(self) -> DataFrame:
-        return self.feeds.accounts()
+        accounts = self.feeds.accounts()
+        if not self._checked:
+            require_no_overlaps(accounts)
+            self._checked = True
+        return accounts
 
     def turnover(self) -> DataFrame:
         f = self.feeds
-        return marts.account_turnover(f.postings(), f.accounts(), f.rates(), self.start, self.end)
+        return marts.account_turnover(f.postings(), self.accounts(), f.rates(), self.start, self.end)
 
     def opening(self) -> DataFrame:
         f = self.feeds
-        return marts.opening_balances(f.balances(), f.accounts(), f.rates(), self.opening_day)
+        return marts.opening_balances(f.balances(), self.accounts(), f.rates(), self.opening_day)
 
     def balances(self) -> DataFrame:
         """Opening rows plus the rolled daily balances."""

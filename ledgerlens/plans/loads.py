@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators.merge import upsert, upsert_partial
-from ledgerlens.operators.validation import FeedRejected, require_valid
+from ledgerlens.operators.validation import require_valid
 from ledgerlens.runlog import RunLog
+from ledgerlens.sources.csv_feeds import LINE_SEQ, FeedFiles
 from ledgerlens.sources.feeds import FeedTables, prepare_batch
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -42,7 +43,19 @@ def load_feed(wh: Warehouse, log: RunLog, table: str, feed: DataFrame, seq: str
     return lines
 
 
-def load_detail_layer(wh: Warehouse, log: RunLog, feeds: FeedTables,
+def load_delivery(wh: Warehouse, log: RunLog, feeds: FeedTables | FeedFiles, table: str) -> int:
+    """Load one table from its delivery: a feed table, or a CSV file with its own rule for unreadable values."""
+    if not isinstance(feeds, FeedFiles):
+        return load_feed(wh, log, table, feeds.feed(table))
+    try:
+        lines, rules = feeds.lines(table)
+    except Exception:
+        with log.run(table):
+            raise
+    return load_feed(wh, log, table, lines, LINE_SEQ, rules)
+
+
+def load_detail_layer(wh: Warehouse, log: RunLog, feeds: FeedTables | FeedFiles,
                       tables: tuple[str, ...] = schemas.LOAD_ORDER) -> list[tuple[str, str, int]]:
     """Run the loads in order and stop at the first failure.
 
@@ -53,8 +66,9 @@ def load_detail_layer(wh: Warehouse, log: RunLog, feeds: FeedTables,
     results = []
     for table in tables:
         try:
-            results.append((table, "success", load_feed(wh, log, table, feeds.feed(table))))
-        except FeedRejected:
+            results.append((table, "success", load_delivery(wh, log, feeds, table)))
+        except Exception:
+            # The run log holds the error; the caller sees which load failed.
             results.append((table, "error", 0))
             break
     return results

@@ -73,10 +73,17 @@ def turnover_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.dat
     return run.rows_loaded
 
 
-def opening_job(wh: Warehouse, inputs, day: dt.date) -> int:
-    """Seed the balance mart's ``day`` from the balance snapshots of that day."""
-    rows = marts.opening_balances(inputs.balances(), inputs.accounts(), inputs.rates(), day)
-    return wh.replace_days(schemas.BALANCE_MART, rows, day, day)
+def opening_job(wh: Warehouse, log: RunLog, inputs, day: dt.date) -> int:
+    """Seed the balance mart's ``day`` from the balance snapshots of that day.
+
+    Fails before any write, and logs the failure, when account versions overlap.
+    """
+    with log.run(schemas.BALANCE_MART) as run:
+        accounts = inputs.accounts()
+        require_no_overlaps(accounts)
+        rows = marts.opening_balances(inputs.balances(), accounts, inputs.rates(), day)
+        run.rows_loaded = wh.replace_days(schemas.BALANCE_MART, rows, day, day)
+    return run.rows_loaded
 
 
 def balance_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date,
@@ -116,17 +123,37 @@ def _record_days(wh: Warehouse, backfill_id: str, start: dt.date, end: dt.date,
     wh.append(schemas.MART_PROGRESS, days.coalesce(1))
 
 
+def _record_start(wh: Warehouse, start: dt.date, end: dt.date) -> str:
+    """Record a new backfill, without a finished day, before it changes anything; returns its id."""
+    backfill_id = uuid.uuid4().hex
+    row = (backfill_id, start, end, None, _now())
+    wh.append(schemas.MART_PROGRESS, wh.spark.createDataFrame([row], schemas.MART_PROGRESS_SCHEMA).coalesce(1))
+    return backfill_id
+
+
+SEEDED = "stream-opening"
+
+
+def record_seeded(wh: Warehouse, day: dt.date) -> None:
+    """Record that a stream's balance mart holds its opening balances of ``day``."""
+    _record_days(wh, SEEDED, day, day, day, day)
+
+
+def was_seeded(wh: Warehouse, day: dt.date) -> bool:
+    wh.ensure(schemas.MART_PROGRESS)
+    records = wh.read(schemas.MART_PROGRESS).where((F.col("backfill_id") == SEEDED) & (F.col("on_date") == F.lit(day)))
+    return not records.isEmpty()
+
+
 def build_days(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date, first: dt.date,
-               chunk_days: int | None = None, backfill_id: str | None = None,
+               backfill_id: str, chunk_days: int | None = None, check_versions: bool = True,
                on_chunk: Callable[[dt.date, dt.date], None] | None = None) -> str:
     """Build both marts for ``[first, end]`` of the backfill range ``[start, end]``.
 
     Works chunk by chunk in date order: turnover, then balances, then a
     record of the chunk's days.  ``on_chunk`` is called after each record.
     """
-    backfill_id = backfill_id or uuid.uuid4().hex
-    wh.ensure(schemas.MART_PROGRESS)
-    checked = False
+    checked = not check_versions
     for lo, hi in _chunks(first, end, chunk_days):
         turnover_job(wh, log, inputs, lo, hi, check_versions=not checked)
         checked = True
@@ -145,8 +172,10 @@ def backfill(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date,
     ``opening_day`` (default: the day before ``start``) is seeded from the
     balance snapshots.  Returns the backfill's id.
     """
-    opening_job(wh, inputs, opening_day or start - ONE_DAY)
-    return build_days(wh, log, inputs, start, end, start, chunk_days, on_chunk=on_chunk)
+    wh.ensure(schemas.MART_PROGRESS)
+    backfill_id = _record_start(wh, start, end)
+    opening_job(wh, log, inputs, opening_day or start - ONE_DAY)
+    return build_days(wh, log, inputs, start, end, start, backfill_id, chunk_days, check_versions=False, on_chunk=on_chunk)
 
 
 def first_unfinished_day(wh: Warehouse, start: dt.date, end: dt.date) -> tuple[str | None, dt.date | None]:
@@ -157,7 +186,8 @@ def first_unfinished_day(wh: Warehouse, start: dt.date, end: dt.date) -> tuple[s
     latest = progress.groupBy("backfill_id").agg(F.max("finished_at").alias("t")).orderBy(F.desc("t")).first()
     if latest is None:
         return None, start
-    done = progress.where(F.col("backfill_id") == latest["backfill_id"]).select("on_date").distinct()
+    done = progress.where(F.col("backfill_id") == latest["backfill_id"]).where(
+        F.col("on_date").isNotNull()).select("on_date").distinct()
     missing = day_spine(wh.spark, start, end).join(done, "on_date", "left_anti").agg(F.min("on_date")).first()[0]
     return latest["backfill_id"], missing
 
@@ -172,9 +202,11 @@ def resume_backfill(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.
     backfill_id, first = first_unfinished_day(wh, start, end)
     if first is None:
         return None
+    wh.ensure(schemas.MART_PROGRESS)
+    backfill_id = backfill_id or _record_start(wh, start, end)
     if first == start:
-        opening_job(wh, inputs, opening_day or start - ONE_DAY)
-    build_days(wh, log, inputs, start, end, first, chunk_days, backfill_id)
+        opening_job(wh, log, inputs, opening_day or start - ONE_DAY)
+    build_days(wh, log, inputs, start, end, first, backfill_id, chunk_days)
     return first
 
 
@@ -231,8 +263,8 @@ def account_turnover_day(spark: SparkSession, folder: str, day: dt.date = dt.dat
 
 def opening_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The balance mart's opening day, seeded from the year-end snapshot."""
-    wh, _, feeds = _setup(spark, folder)
-    opening_job(wh, feeds, OPEN)
+    wh, log, feeds = _setup(spark, folder)
+    opening_job(wh, log, feeds, OPEN)
     return wh.read(schemas.BALANCE_MART)
 
 
@@ -246,7 +278,7 @@ def account_balance_range(spark: SparkSession, folder: str) -> DataFrame:
 def account_balance_day(spark: SparkSession, folder: str, day: dt.date = dt.date(2018, 1, 31)) -> DataFrame:
     """One day's balances from the stored previous day and that day's turnover."""
     wh, log, feeds = _setup(spark, folder)
-    opening_job(wh, feeds, OPEN)
+    opening_job(wh, log, feeds, OPEN)
     turnover_job(wh, log, feeds, S, E)
     balance_job(wh, log, feeds, S, day - ONE_DAY)
     balance_job(wh, log, feeds, day, day)

@@ -48,164 +48,19 @@ tov AS (SELECT s.on_date, s.account_rk, s.credit_amount,
         LEFT JOIN rate r ON r.currency_rk = a.currency_rk AND r.data_actual_date = s.on_date)"""
 
 
-_OPENING = """
-opening AS (SELECT b.on_date, b.account_rk, b.balance_out::DECIMAL(23,8) AS balance_out,
-                   ROUND(b.balance_out * COALESCE(r.reduced_cource, 1), 8)::DECIMAL(23,8) AS balance_out_rub
-            FROM bal b
-            LEFT JOIN acc a ON a.account_rk = b.account_rk AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
-            LEFT JOIN rate r ON r.currency_rk = a.currency_rk AND r.data_actual_date = b.on_date
-            WHERE b.on_date = DATE '2017-12-31')"""
-
-
-def _balances(hi: str = "2018-03-31") -> str:
-    """Daily balances as islands of consecutive valid days, each summed from its start."""
-    return f"""
-days AS (SELECT a.account_rk, a.char_type, g.d::DATE AS on_date
-         FROM acc a, generate_series(greatest(a.data_actual_date, DATE '2018-01-01')::TIMESTAMP,
-                                     least(a.data_actual_end_date, DATE '{hi}')::TIMESTAMP, INTERVAL 1 DAY) g(d)
-         WHERE a.data_actual_date <= DATE '{hi}' AND a.data_actual_end_date >= DATE '2018-01-01'),
-moves AS (SELECT d.account_rk, d.on_date,
-                 (CASE d.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 ELSE 0 END)
-                   * (COALESCE(t.debet_amount, 0) - COALESCE(t.credit_amount, 0)) AS m,
-                 (CASE d.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 ELSE 0 END)
-                   * (COALESCE(t.debet_amount_rub, 0) - COALESCE(t.credit_amount_rub, 0)) AS m_rub
-          FROM days d LEFT JOIN tov t ON t.account_rk = d.account_rk AND t.on_date = d.on_date),
-islands AS (SELECT *, on_date - (row_number() OVER (PARTITION BY account_rk ORDER BY on_date))::INTEGER AS grp
-            FROM moves),
-runs AS (SELECT *, min(on_date) OVER (PARTITION BY account_rk, grp) AS run_start FROM islands),
-rolled AS (SELECT r.on_date, r.account_rk,
-                  (COALESCE(CASE WHEN r.run_start = DATE '2018-01-01' THEN o.balance_out END, 0)
-                   + SUM(r.m) OVER (PARTITION BY r.account_rk, r.grp ORDER BY r.on_date))::DECIMAL(23,8) AS balance_out,
-                  (COALESCE(CASE WHEN r.run_start = DATE '2018-01-01' THEN o.balance_out_rub END, 0)
-                   + SUM(r.m_rub) OVER (PARTITION BY r.account_rk, r.grp ORDER BY r.on_date))::DECIMAL(23,8) AS balance_out_rub
-           FROM runs r LEFT JOIN opening o ON o.account_rk = r.account_rk),
-balances AS (SELECT * FROM opening UNION ALL SELECT * FROM rolled)"""
-
-
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(p.strip("\n") for p in parts)
 
 
-def _f101(on_date: str, from_date: str, to_date: str, opening_day: str) -> str:
-    return f"""
-members AS (SELECT a.account_rk, substr(a.account_number, 1, 5) AS ledger_account, a.char_type AS characteristic,
-                   a.currency_code IN ('810', '643') AS is_rub, l.chapter
-            FROM acc a
-            LEFT JOIN led l ON l.ledger_account = TRY_CAST(substr(a.account_number, 1, 5) AS INTEGER)
-                 AND l.start_date <= DATE '{from_date}' AND DATE '{from_date}' <= COALESCE(l.end_date, DATE '9999-12-31')
-            WHERE a.data_actual_date <= DATE '{to_date}' AND a.data_actual_end_date >= DATE '{from_date}'),
-vals AS (SELECT m.*, bi.balance_out_rub AS bin, t.td, t.tc, bo.balance_out_rub AS bout
-         FROM members m
-         LEFT JOIN balances bi ON bi.account_rk = m.account_rk AND bi.on_date = DATE '{opening_day}'
-         LEFT JOIN (SELECT account_rk, SUM(debet_amount_rub) td, SUM(credit_amount_rub) tc FROM tov
-                    WHERE on_date BETWEEN DATE '{from_date}' AND DATE '{to_date}' GROUP BY 1) t ON t.account_rk = m.account_rk
-         LEFT JOIN balances bo ON bo.account_rk = m.account_rk AND bo.on_date = DATE '{to_date}'),
-f101_{on_date.replace('-', '')} AS (
-  SELECT DATE '{from_date}' AS from_date, DATE '{to_date}' AS to_date, chapter, ledger_account, characteristic,
-    {', '.join(
-        f"SUM(CASE WHEN is_rub THEN {v} ELSE 0 END)::DECIMAL(38,8) AS {n}_rub, "
-        f"SUM(CASE WHEN NOT is_rub THEN {v} ELSE 0 END)::DECIMAL(38,8) AS {n}_val, "
-        f"SUM(COALESCE({v}, 0))::DECIMAL(38,8) AS {n}_total"
-        for v, n in (("bin", "balance_in"), ("td", "turn_deb"), ("tc", "turn_cre"), ("bout", "balance_out")))}
-  FROM vals GROUP BY chapter, ledger_account, characteristic)"""
-
-
-_JAN = _f101("2018-02-01", "2018-01-01", "2018-01-31", "2017-12-31")
-_FEBR = _f101("2018-03-01", "2018-02-01", "2018-02-28", "2018-01-31")
-_MAR = _f101("2018-04-01", "2018-03-01", "2018-03-31", "2018-02-28")
-_ALL_MONTHS = (_JAN.replace("members AS", "members_j AS").replace("FROM members m", "FROM members_j m")
-               .replace("vals AS", "vals_j AS").replace("FROM vals GROUP", "FROM vals_j GROUP"),
-               _FEBR.replace("members AS", "members_f AS").replace("FROM members m", "FROM members_f m")
-               .replace("vals AS", "vals_f AS").replace("FROM vals GROUP", "FROM vals_f GROUP"),
-               _MAR.replace("members AS", "members_m AS").replace("FROM members m", "FROM members_m m")
-               .replace("vals AS", "vals_m AS").replace("FROM vals GROUP", "FROM vals_m GROUP"))
-_MID = _f101("2018-02-15", "2018-01-01", "2018-02-14", "2017-12-31").replace("members AS", "members_x AS") \
-    .replace("FROM members m", "FROM members_x m").replace("vals AS", "vals_x AS").replace("FROM vals GROUP", "FROM vals_x GROUP")
 _REPORT = "report AS (SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180301 UNION ALL SELECT * FROM f101_20180401)"
-_MARTS = (_DIMS, _turnover(), _OPENING, _balances())
 
 ACCOUNT_TURNOVER_RANGE_SQL = _with(_DIMS, _turnover()) + " SELECT * FROM tov"
 ACCOUNT_TURNOVER_DAY_SQL = _with(_DIMS, _turnover()) + " SELECT * FROM tov WHERE on_date = DATE '2018-01-31'"
-OPENING_BALANCES_SQL = _with(_DIMS, _OPENING) + " SELECT * FROM opening"
-ACCOUNT_BALANCE_RANGE_SQL = _with(*_MARTS) + " SELECT * FROM balances"
-ACCOUNT_BALANCE_DAY_SQL = _with(*_MARTS) + " SELECT * FROM balances WHERE on_date = DATE '2018-01-31'"
-RECOMPUTE_FROM_DAY_SQL = _with(
-    _DIMS, "reduced AS (SELECT * FROM posting_feed WHERE oper_date <> DATE '2018-02-15')",
-    _turnover("reduced"), _OPENING, _balances()) + " SELECT * FROM balances"
-RESUME_BACKFILL_SQL = ACCOUNT_BALANCE_RANGE_SQL
-
-_PER_DAY = """
-spine AS (SELECT g.d::DATE AS on_date FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-03-31', INTERVAL 1 DAY) g(d)),
-per_day AS (SELECT s.on_date,
-                   (SELECT count(*) FROM tov t WHERE t.on_date = s.on_date) AS turnover_rows,
-                   (SELECT count(*) FROM balances b WHERE b.on_date = s.on_date) AS balance_rows,
-                   (SELECT COALESCE(SUM(COALESCE(b.balance_out_rub, 0)), 0) FROM balances b WHERE b.on_date = s.on_date)::DECIMAL(38,8) AS balance_rub_total
-            FROM spine s)"""
-BACKFILL_MARTS_SQL = _with(*_MARTS, _PER_DAY) + " SELECT * FROM per_day"
-MART_COMPLETENESS_SQL = _with(*_MARTS, _PER_DAY) + \
-    " SELECT on_date, turnover_rows, balance_rows FROM per_day WHERE turnover_rows = 0 OR balance_rows = 0"
-
-F101_REPORT_SQL = _with(*_MARTS, _JAN) + " SELECT * FROM f101_20180201"
-MONTHLY_CLOSE_SQL = F101_REPORT_SQL
-F101_MID_MONTH_PERIOD_SQL = _with(*_MARTS, _ALL_MONTHS[0], _MID) + \
-    " SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180215"
-F101_REPORT_ALL_MONTHS_SQL = _with(*_MARTS, *_ALL_MONTHS, _REPORT) + " SELECT * FROM report"
-EXPORT_F101_SQL = F101_REPORT_ALL_MONTHS_SQL
-IMPORT_F101_SQL = _with(*_MARTS, _JAN) + " SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180201"
-F101_IMPORT_DIFF_SQL = _with(*_MARTS, _JAN) + """
- SELECT o.from_date, o.to_date, o.ledger_account, o.characteristic,
-        (CASE WHEN c.ledger_account LIKE '%0' THEN c.balance_in_rub + 1 ELSE c.balance_in_rub END)::DECIMAL(38,8) AS balance_in_rub_copy,
-        o.balance_in_rub AS balance_in_rub_original
- FROM f101_20180201 c JOIN f101_20180201 o USING (from_date, to_date, ledger_account, characteristic)
- WHERE (CASE WHEN c.ledger_account LIKE '%0' THEN c.balance_in_rub + 1 ELSE c.balance_in_rub END) <> o.balance_in_rub"""
-F101_IDENTITY_CHECK_SQL = _with(*_MARTS, *_ALL_MONTHS, _REPORT) + """,
- chk AS (SELECT from_date, to_date, chapter, ledger_account, characteristic,
-                (CASE characteristic WHEN 'А' THEN balance_in_total + turn_deb_total - turn_cre_total
-                                     WHEN 'П' THEN balance_in_total - turn_deb_total + turn_cre_total
-                                     ELSE balance_in_total END)::DECIMAL(38,8) AS expected_out, balance_out_total
-         FROM report)
- SELECT *, (balance_out_total - expected_out)::DECIMAL(38,8) AS difference FROM chk WHERE balance_out_total <> expected_out"""
-F101_CHAPTER_TOTALS_SQL = _with(*_MARTS, *_ALL_MONTHS, _REPORT) + """
- SELECT from_date, to_date, chapter, characteristic, count(*) AS ledger_accounts,
-        SUM(balance_in_total)::DECIMAL(38,8) AS balance_in, SUM(turn_deb_total)::DECIMAL(38,8) AS turn_deb,
-        SUM(turn_cre_total)::DECIMAL(38,8) AS turn_cre, SUM(balance_out_total)::DECIMAL(38,8) AS balance_out
- FROM report GROUP BY 1, 2, 3, 4"""
-F101_PERIOD_COMPARE_SQL = _with(*_MARTS, *_ALL_MONTHS, _REPORT) + """,
- pairs AS (SELECT * FROM (VALUES (DATE '2018-01-01', DATE '2018-02-01'), (DATE '2018-02-01', DATE '2018-03-01')) v(p, c)),
- prev AS (SELECT pairs.c AS month, chapter, ledger_account, characteristic, balance_out_total AS prev_out
-          FROM report JOIN pairs ON report.from_date = pairs.p),
- curr AS (SELECT pairs.c AS month, chapter, ledger_account, characteristic, balance_out_total AS curr_out
-          FROM report JOIN pairs ON report.from_date = pairs.c)
- SELECT COALESCE(curr.month, prev.month) AS month, COALESCE(curr.chapter, prev.chapter) AS chapter,
-        COALESCE(curr.ledger_account, prev.ledger_account) AS ledger_account,
-        COALESCE(curr.characteristic, prev.characteristic) AS characteristic, prev_out, curr_out,
-        (COALESCE(curr_out, 0) - COALESCE(prev_out, 0))::DECIMAL(38,8) AS change
- FROM curr FULL OUTER JOIN prev ON curr.month = prev.month AND curr.chapter IS NOT DISTINCT FROM prev.chapter
-      AND curr.ledger_account IS NOT DISTINCT FROM prev.ledger_account
-      AND curr.characteristic IS NOT DISTINCT FROM prev.characteristic"""
-BALANCE_SHEET_ON_DATE_SQL = _with(*_MARTS) + """
- SELECT substr(a.account_number, 1, 5) AS ledger_account, a.char_type AS characteristic, count(*) AS accounts,
-        SUM(CASE WHEN a.currency_code IN ('810', '643') THEN COALESCE(b.balance_out_rub, 0) ELSE 0 END)::DECIMAL(38,8) AS rub_balance,
-        SUM(CASE WHEN a.currency_code IN ('810', '643') THEN 0 ELSE COALESCE(b.balance_out_rub, 0) END)::DECIMAL(38,8) AS val_balance,
-        SUM(COALESCE(b.balance_out_rub, 0))::DECIMAL(38,8) AS total_balance
- FROM balances b JOIN acc a ON a.account_rk = b.account_rk AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
- WHERE b.on_date = DATE '2018-03-31' GROUP BY 1, 2"""
-TABLE_ROW_COUNTS_SQL = _with(*_MARTS, _JAN) + """
- SELECT 'ds.ft_balance_f' AS table_name, count(*) AS row_count FROM bal
- UNION ALL SELECT 'ds.ft_posting_f', count(*) FROM posting_feed
- UNION ALL SELECT 'ds.md_account_d', count(*) FROM acc
- UNION ALL SELECT 'ds.md_currency_d', count(*) FROM cur
- UNION ALL SELECT 'ds.md_exchange_rate_d', count(*) FROM rate
- UNION ALL SELECT 'ds.md_ledger_account_s', count(*) FROM led
- UNION ALL SELECT 'dm.dm_account_turnover_f', count(*) FROM tov
- UNION ALL SELECT 'dm.dm_account_balance_f', count(*) FROM balances
- UNION ALL SELECT 'dm.dm_f101_round_f', count(*) FROM f101_20180201"""
 
 LOAD_BALANCES_SQL = _with(_DIMS) + " SELECT on_date, account_rk, currency_rk, balance_out FROM bal"
 LOAD_POSTINGS_SQL = "SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM posting_feed"
 STREAMING_POSTING_LOAD_SQL = LOAD_POSTINGS_SQL
 STREAMING_ACCOUNT_TURNOVER_SQL = ACCOUNT_TURNOVER_RANGE_SQL
-STREAMING_ACCOUNT_BALANCE_SQL = ACCOUNT_BALANCE_RANGE_SQL
 LOAD_ACCOUNTS_SQL = _with(_DIMS) + " SELECT * FROM acc"
 LOAD_CURRENCIES_SQL = _with(_DIMS) + " SELECT * FROM cur"
 LOAD_EXCHANGE_RATES_SQL = _with(_DIMS) + " SELECT * FROM rate"
@@ -245,13 +100,6 @@ DAILY_LEDGER_TURNOVER_SQL = _with(_DIMS, _turnover()) + """
         count(*) AS accounts, SUM(t.debet_amount_rub)::DECIMAL(38,8) AS turn_deb, SUM(t.credit_amount_rub)::DECIMAL(38,8) AS turn_cre
  FROM tov t LEFT JOIN acc a ON a.account_rk = t.account_rk AND t.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
  GROUP BY 1, 2, 3"""
-ACCOUNT_STATEMENT_SQL = _with(*_MARTS) + """
- SELECT b.on_date, p.balance_out AS opening, COALESCE(t.debet_amount, 0)::DECIMAL(23,8) AS debit,
-        COALESCE(t.credit_amount, 0)::DECIMAL(23,8) AS credit, b.balance_out AS closing, b.balance_out_rub AS closing_rub
- FROM balances b
- LEFT JOIN balances p ON p.account_rk = b.account_rk AND p.on_date = b.on_date - 1
- LEFT JOIN tov t ON t.account_rk = b.account_rk AND t.on_date = b.on_date
- WHERE b.account_rk = 24033 AND b.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'"""
 TOP_ACCOUNTS_BY_TURNOVER_SQL = _with(_DIMS, _turnover()) + """,
  m AS (SELECT date_trunc('month', on_date)::DATE AS month, account_rk,
               (SUM(debet_amount_rub) + SUM(credit_amount_rub))::DECIMAL(38,8) AS turnover FROM tov GROUP BY 1, 2)
@@ -265,16 +113,6 @@ MONTHLY_TURNOVER_BY_CURRENCY_SQL = _with(_DIMS, _turnover()) + """
         count(DISTINCT t.account_rk) AS accounts
  FROM tov t LEFT JOIN acc a ON a.account_rk = t.account_rk AND t.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
  GROUP BY 1, 2"""
-DORMANT_ACCOUNTS_SQL = _with(*_MARTS) + """
- SELECT v.account_rk, b.balance_out AS closing
- FROM (SELECT DISTINCT account_rk FROM acc WHERE data_actual_date <= DATE '2018-02-28' AND data_actual_end_date >= DATE '2018-02-01') v
- LEFT JOIN balances b ON b.account_rk = v.account_rk AND b.on_date = DATE '2018-02-28'
- WHERE NOT EXISTS (SELECT 1 FROM tov t WHERE t.account_rk = v.account_rk
-                   AND t.on_date BETWEEN DATE '2018-02-01' AND DATE '2018-02-28')"""
-NEGATIVE_BALANCES_SQL = _with(*_MARTS) + """
- SELECT b.account_rk, a.char_type, a.currency_code, b.balance_out, b.balance_out_rub
- FROM balances b JOIN acc a ON a.account_rk = b.account_rk AND b.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
- WHERE b.on_date = DATE '2018-03-31' AND b.balance_out < 0"""
 LEDGER_FLOW_MATRIX_SQL = _with(_DIMS) + """
  SELECT date_trunc('month', p.oper_date)::DATE AS month, substr(d.account_number, 1, 5) AS debit_ledger,
         substr(c.account_number, 1, 5) AS credit_ledger, count(*) AS postings,

@@ -145,7 +145,9 @@ def monthly_close(wh: Warehouse, log: RunLog, feeds: FeedTables, on_date: dt.dat
     detail = DetailTables(wh)
     backfill(wh, log, detail, start, end, schemas.OPENING_DAY)
     f101_job(wh, log, detail, on_date)
-    export_f101(wh, export_path or f"{wh.root}/exports/f101")
+    with log.run(schemas.F101_EXPORT) as run:
+        export_f101(wh, export_path or f"{wh.root}/exports/f101")
+        run.rows_loaded = wh.read(schemas.F101).count()
 
 
 # ------------------------------------------------------------------ queries

@@ -38,6 +38,8 @@ TURNOVER = "dm.dm_account_turnover_f"
 BALANCE_MART = "dm.dm_account_balance_f"
 F101 = "dm.dm_f101_round_f"
 F101_COPY = "dm.dm_f101_round_f_v2"
+# Name of the report file's exports in the run log.
+F101_EXPORT = "export.dm_f101_round_f"
 RUN_LOG = "logs.etl_log"
 MART_PROGRESS = "logs.mart_progress"
 POSTING_DELIVERIES = "logs.posting_deliveries"
@@ -97,8 +99,9 @@ RUN_LOG_SCHEMA = _struct(
 
 # Days a mart backfill has finished: both marts are written for the day.
 MART_PROGRESS_SCHEMA = _struct(
-    ("backfill_id", S, False), ("range_start", D, False), ("range_end", D, False), ("on_date", D, False),
-    ("finished_at", T.TimestampType(), False),
+    ("backfill_id", S, False), ("range_start", D, False), ("range_end", D, False),
+    # NULL in the row that records a backfill's start.
+    ("on_date", D, True), ("finished_at", T.TimestampType(), False),
 )
 # Posting delivery files appended by the incremental load.
 POSTING_DELIVERIES_SCHEMA = _struct(

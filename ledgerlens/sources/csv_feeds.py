@@ -30,7 +30,7 @@ def normalize_header(name: str) -> str:
 
 def read_raw(spark: SparkSession, path: str, spec: schemas.FeedSpec) -> DataFrame:
     """All fields as text, headers lower-cased, with the delivery's line order."""
-    raw = (spark.read.option("header", True).option("sep", ";").option("encoding", spec.encoding)
+    raw = (spark.read.option("header", True).option("sep", ";").option("escape", '"').option("encoding", spec.encoding)
            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = raw.toDF(*[normalize_header(c) for c in raw.columns])
@@ -44,7 +44,12 @@ def _typed(raw: Column, f: T.StructField, spec: schemas.FeedSpec) -> Column:
     if isinstance(f.dataType, T.DateType):
         return parse_date(raw, spec.date_format)
     if isinstance(f.dataType, T.StringType):
-        return raw
+        # The reader puts this character where bytes can't be decoded.
+        return F.when(~F.contains(raw, F.lit("\ufffd")), raw)
+    if isinstance(f.dataType, T.DecimalType):
+        # A value with more decimals than its column is refused, not rounded.
+        value = raw.try_cast(f.dataType)
+        return F.when(value == raw.try_cast(T.DecimalType(38, 18)), value)
     return raw.try_cast(f.dataType)
 
 
@@ -135,3 +140,15 @@ def feed_file_report(spark: SparkSession, files: dict[str, str], folder: str) ->
             F.lit(feed).alias("feed"), "row_count", "matches")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+class FeedFiles:
+    """The six delivered CSV files of a folder, named after their feeds."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def lines(self, table: str) -> tuple[DataFrame, dict[str, Column]]:
+        """A detail table's delivered lines with ``line_seq``, and the rule for values that can't be read."""
+        spec = schemas.FEEDS[table]
+        return read_feed_csv(self.spark, f"{self.folder}/{spec.feed}.csv", spec)

@@ -15,7 +15,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
-     .option("header", True).option("encoding", "UTF-8")
+     .option("header", True).option("encoding", "UTF-8").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -27,7 +27,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     are ignored, empty fields are NULL, and values are cast to the schema's
     types.
     """
-    raw = (spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "FAILFAST")
+    raw = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').option("mode", "FAILFAST")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     present = {c.lstrip("﻿").strip().lower(): c for c in raw.columns}

@@ -8,7 +8,10 @@ import pytest
 
 from ledgerlens import schemas
 from ledgerlens.operators.validation import FeedRejected, require_valid
-from ledgerlens.sources.csv_feeds import read_feed_csv
+from ledgerlens.plans.loads import load_detail_layer
+from ledgerlens.runlog import RunLog
+from ledgerlens.sources.csv_feeds import FeedFiles, read_feed_csv
+from ledgerlens.sources.warehouse import Warehouse
 
 
 def _write(path, text: str, encoding: str = "utf-8"):
@@ -50,3 +53,33 @@ def test_missing_required_column_fails(spark, tmp_path):
     f = _write(tmp_path / "p.csv", "oper_date;credit_account_rk\n1-1-2018;5\n")
     with pytest.raises(ValueError):
         read_feed_csv(spark, f, schemas.FEEDS[schemas.POSTINGS])
+
+
+def test_unreadable_values_reject_and_quotes_survive(spark, tmp_path):
+    spec = schemas.FEEDS[schemas.LEDGER]
+    head = "ledger_account;start_date;chapter;ledger_account_name\n"
+    good = _write(tmp_path / "good.csv", head + '30102;2008-01-01;А;"ООО ""Банк""; счёт"\n')
+    rows, rules = read_feed_csv(spark, good, spec)
+    assert rows.first()["ledger_account_name"] == 'ООО "Банк"; счёт'
+    assert require_valid(rows, spec, rules) == 1
+    # Deliberately corrupted for the test: Latin-1 bytes in a UTF-8 feed.
+    rows, rules = read_feed_csv(spark, _write(tmp_path / "bad.csv", head + "30102;2008-01-01;A;\xe9\xe8\n", "latin-1"), spec)
+    with pytest.raises(FeedRejected):
+        require_valid(rows, spec, rules)
+    long = _write(tmp_path / "b.csv", "on_date;account_rk;currency_rk;balance_out\n9.1.2018;7;34;1.123456789\n")
+    rows, rules = read_feed_csv(spark, long, schemas.FEEDS[schemas.BALANCES])
+    with pytest.raises(FeedRejected):
+        require_valid(rows, schemas.FEEDS[schemas.BALANCES], rules)
+
+
+def test_csv_files_load_until_one_fails(spark, tmp_path):
+    # Made-up deliveries; the third file lacks a required column.
+    _write(tmp_path / "balance_feed.csv", "on_date;account_rk;currency_rk;balance_out\n31.12.2017;7;34;1\n31.12.2017;7;34;2\n")
+    _write(tmp_path / "posting_feed.csv", "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount\n9-1-2018;7;8;5;5\n")
+    _write(tmp_path / "account_feed.csv", "account_rk\n7\n")
+    wh = Warehouse.fresh(spark, "csv")
+    log = RunLog(wh)
+    results = load_detail_layer(wh, log, FeedFiles(spark, str(tmp_path)))
+    assert results == [(schemas.BALANCES, "success", 2), (schemas.POSTINGS, "success", 1), (schemas.ACCOUNTS, "error", 0)]
+    assert [r.balance_out for r in wh.read(schemas.BALANCES).collect()] == [2]
+    assert "missing required columns" in log.runs().where("status = 'error'").first()["error_message"]

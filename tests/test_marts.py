@@ -95,7 +95,7 @@ def test_range_equals_day_by_day(spark):
     whole, daily = Warehouse.fresh(spark, "whole"), Warehouse.fresh(spark, "daily")
     jobs.backfill(whole, RunLog(whole), inputs, JAN1, end, OPEN)
     log = RunLog(daily)
-    jobs.opening_job(daily, inputs, OPEN)
+    jobs.opening_job(daily, log, inputs, OPEN)
     for i in range((end - JAN1).days + 1):
         day = JAN1 + dt.timedelta(days=i)
         jobs.turnover_job(daily, log, inputs, day, day)

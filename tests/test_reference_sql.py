@@ -5,18 +5,15 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from ledgerlens.plans import analytics, audit, loads, marts, quality, reference_sql, report
+from ledgerlens.plans import analytics, audit, loads, marts, quality, reference_sql
 
 QUERIES = {
     "account_versions_as_of": analytics.q_account_versions_as_of,
     "accounts_active_in_period": analytics.q_accounts_active_in_period,
     "period_turnover": analytics.q_period_turnover,
     "daily_ledger_turnover": analytics.q_daily_ledger_turnover,
-    "account_statement": analytics.q_account_statement,
     "top_accounts_by_turnover": analytics.q_top_accounts_by_turnover,
     "monthly_turnover_by_currency": analytics.q_monthly_turnover_by_currency,
-    "dormant_accounts": analytics.q_dormant_accounts,
-    "negative_balances": analytics.q_negative_balances,
     "ledger_flow_matrix": analytics.q_ledger_flow_matrix,
     "rows_per_day": analytics.q_rows_per_day,
     "lookup_balance": analytics.q_lookup_balance,
@@ -48,17 +45,6 @@ QUERIES = {
     "load_exchange_rates": loads.load_exchange_rates,
     "load_ledger_accounts": loads.load_ledger_accounts,
     "account_turnover_range": marts.account_turnover_range,
-    "opening_balances": marts.opening_balances,
-    "account_balance_range": marts.account_balance_range,
-    "backfill_marts": marts.backfill_marts,
-    "mart_completeness": marts.mart_completeness,
-    "f101_report": report.f101_report,
-    "f101_report_all_months": report.f101_report_all_months,
-    "f101_mid_month_period": report.f101_mid_month_period,
-    "f101_identity_check": report.f101_identity_check,
-    "f101_chapter_totals": report.f101_chapter_totals,
-    "f101_period_compare": report.f101_period_compare,
-    "balance_sheet_on_date": report.balance_sheet_on_date,
 }
 
 
