@@ -9,20 +9,21 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import read_table
 
-# Words whose ids each worker remembers.
-REMEMBERED_WORDS = 150_000
+# Words whose ids each worker remembers, and new words that are merged together.
+REMEMBERED_WORDS = 500_000
+WORDS_AT_ONCE = 50_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -45,6 +46,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.size = max(*ids.values(), *self.special.values()) + 1
         self.letter_ids = np.array([ids[c] for c in letters])
+        self.last_letter_ids = np.array([ids[c + (model.get("end_of_word_suffix") or "")] for c in letters])
         keys = np.array([ids[a] * self.size + ids[b] for a, b in merges])
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.arange(len(keys))[order]
@@ -76,6 +78,8 @@ class Vocabulary:
             return [b""] * len(words)
         owner = np.repeat(np.arange(len(words)), lengths)
         symbols = self.letter_ids[data]
+        last = np.cumsum(lengths)[lengths > 0] - 1
+        symbols[last] = self.last_letter_ids[data[last]]
         cuts = (owner[1:] != owner[:-1]) | ~self.joined[data[:-1], data[1:]]
         part = np.concatenate(([0], np.cumsum(cuts)))
         part_owner = owner[np.concatenate(([True], cuts))]
@@ -110,6 +114,41 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class WordIds:
+    """Ids of texts that are given as words; remembers the first words met, and so the frequent ones.
+
+    Words and ids lie in flat arrays, which take a few bytes a word.
+    ``encode_words`` gives the ids of new words, little-endian unsigned 32-bit.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+        self.encode_words = encode_words
+        self.words = pa.array([], pa.string())
+        self.ids, self.counts = np.zeros(0, dtype="<u4"), np.zeros(0, dtype=np.int64)
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        words = pa.array([w for ws in texts for w in ws], pa.string()).dictionary_encode()
+        row = pc.index_in(words.dictionary, value_set=self.words)
+        missing = words.dictionary.filter(row.is_null())
+        new = [ids for at in range(0, len(missing), WORDS_AT_ONCE)
+               for ids in self.encode_words(missing.slice(at, WORDS_AT_ONCE).to_pylist())]
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(new), dtype="<u4")])
+        counts = np.concatenate([self.counts, np.fromiter(map(len, new), dtype=np.int64, count=len(new)) // 4])
+        place = row.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = np.arange(len(self.words), len(counts))
+        place = place[words.indices.to_numpy()]
+        sizes = counts[place]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        first = (np.cumsum(counts) - counts)[place]
+        found = ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)].tobytes()
+        if len(self.words) < REMEMBERED_WORDS:
+            self.words = pa.concat_arrays([self.words, missing]).slice(0, REMEMBERED_WORDS)
+            self.counts = counts[:REMEMBERED_WORDS]
+            self.ids = ids[:self.counts.sum()]
+        cuts = (4 * ends[np.cumsum([0, *map(len, texts)])]).tolist()
+        return [found[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 CLASSES = {"{S}": r"\s", "{L}": r"\p{L}", "{N}": r"\p{N}"}
 RARE_PLANES = re.compile("[\U00010000-\U0010ffff]")
@@ -136,27 +175,21 @@ class ByteLevelEncoder:
         self.vocabulary = Vocabulary(path)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.vocabulary.special)) + ")")
         self.any_text, self.plain_text = word_patterns()
-        self.known: dict[str, bytes] = {}
+        self.word_ids = WordIds(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        special = self.vocabulary.special
+        ids = self.vocabulary.encode_words([b"" if w in special else w.encode() for w in words])
+        return [special[w].to_bytes(4, "little") if w in special else x for w, x in zip(words, ids)]
 
     def _words(self, text: str) -> list[str]:
         return (self.any_text if RARE_PLANES.search(text) else self.plain_text).findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, little-endian unsigned 32-bit; the name of a special token becomes that token.
-
-        Words not met before are merged in one batch; the first
-        ``REMEMBERED_WORDS``, and so the frequent ones, are remembered.
-        """
-        parts = [self.specials.split(t or "") for t in texts]
-        words = [self._words(p) for ps in parts for p in ps[::2]]
-        found = [list(map(self.known.get, ws)) for ws in words]
-        missing = list({w for ws, ids in zip(words, found) if None in ids for w, x in zip(ws, ids) if x is None})
-        new = dict(zip(missing, self.vocabulary.encode_words([w.encode() for w in missing])))
-        ids = iter([b"".join([new[w] if x is None else x for w, x in zip(ws, ids)] if None in ids else ids)
-                    for ws, ids in zip(words, found)])
-        self.known.update(islice(new.items(), max(0, REMEMBERED_WORDS - len(self.known))))
-        return [b"".join(self.vocabulary.special[p].to_bytes(4, "little") if i % 2 else next(ids)
-                         for i, p in enumerate(ps)) for ps in parts]
+        """Ids of each text, little-endian unsigned 32-bit; the name of a special token becomes that token."""
+        return self.word_ids.encode([
+            [w for i, part in enumerate(self.specials.split(t or "")) for w in ([part] if i % 2 else self._words(part))]
+            for t in texts])
 
 
 @cache

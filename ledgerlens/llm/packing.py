@@ -14,7 +14,6 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +21,55 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.bpe import text_blocks
+from ledgerlens.llm.bpe import Vocabulary, WordIds, text_blocks
 from ledgerlens.llm.storage import materialize, read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-REMEMBERED_CHUNKS = 150_000
 # Pieces of one length are ranked in this many groups, so that a very common length has no single task.
 RANK_GROUPS = 512
 
 
+# Letters and signs that lower-casing and Unicode composition treat one by one, and their split into words.
+PLAIN = "!-~À-ÖØ-öø-ÿ"
+PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \na-z0-9ß-öø-ÿ]+")
+NOT_PLAIN = re.compile(rf"[^ \n{PLAIN}]|<\|")
+CHUNKS = re.compile(r"[^ \n]+")
+LONGEST_PLAIN = 200
+
+
 class LowerWordEncoder:
-    """Ids under a vocabulary whose words end at white space, so chunks between spaces stand alone."""
+    """Ids under a lower-case vocabulary with word ends.
+
+    Plain words are merged in batches.  Chunks between spaces that hold any
+    other character, or a special token, are left to the tokenizers library.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.chunks = re.compile(r"[^ \n]+")
+        self.vocabulary = Vocabulary(path)
+        self.word_ids = WordIds(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        others = [w for w in words
+                  if len(w) > LONGEST_PLAIN or not (w.isascii() and w.isalnum()) and NOT_PLAIN.search(w)]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(others, encoded)}
+        plain = [w for w in words if w not in ids]
+        ids.update(zip(plain, self.vocabulary.encode_words([w.encode() for w in plain])))
+        return [ids[w] for w in words]
+
+    def _words(self, text: str) -> list[str]:
+        if not NOT_PLAIN.search(text):
+            return PLAIN_WORDS.findall(text.lower())
+        return [w for chunk in CHUNKS.findall(text)
+                for w in ([chunk] if NOT_PLAIN.search(chunk) else PLAIN_WORDS.findall(chunk.lower()))]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, little-endian unsigned 32-bit."""
-        chunks = [self.chunks.findall(t or "") for t in texts]
-        found = [list(map(self.known.get, cs)) for cs in chunks]
-        missing = list({c for cs, ids in zip(chunks, found) if None in ids for c, x in zip(cs, ids) if x is None})
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {c: np.array(e.ids, dtype="<u4").tobytes() for c, e in zip(missing, encoded)}
-        ids = [b"".join([new[c] if x is None else x for c, x in zip(cs, ids)]) for cs, ids in zip(chunks, found)]
-        self.known.update(islice(new.items(), max(0, REMEMBERED_CHUNKS - len(self.known))))
-        return ids
+        return self.word_ids.encode([self._words(t or "") for t in texts])
 
 
 @cache
