@@ -179,3 +179,34 @@ def test_licences_are_stated_or_inherited(spark):
              licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("GPL-2.0", "a/b/COPYING"), "z.py": (None, None),
                      "a/b/COPYING": ("GPL-2.0", "a/b/COPYING"), "a/y.py": ("CC-BY-SA-4.0", "a/y.py")}
+
+
+GNU_HEADER = """# Draws a map.
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public
+# License as published by the Free Software Foundation; either
+# version {} of the License, or (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+import os
+
+def draw(points):
+    return [os.path.join(str(x), str(y)) for x, y in points]
+"""
+
+
+def test_licence_texts_and_wrapped_headers_are_recognised(spark):
+    # Made-up files around standard licence wording.
+    bsd = (licences.TEXTS / "BSD-3-Clause.txt").read_text().replace("the copyright holder nor", "Example Company Ltd nor")
+    files = {"BSD-3-Clause": bsd, "GPL-2.0": GNU_HEADER.format(2), "GPL-3.0": GNU_HEADER.format(3),
+             "BSD-2-Clause": "\n".join(f" * {line}" for line in (licences.TEXTS / "BSD-2-Clause.txt").read_text().split("\n")),
+             "ISC": (licences.TEXTS / "ISC.txt").read_text().split("\n", 1)[1],
+             "LGPL-3.0": (licences.TEXTS / "LGPL-3.0.txt").read_text(),
+             "none": "The software was released with its documentation. Ask for permission to drive: a license is needed."}
+    rows = licences.scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {name: None if name == "none" else name for name in files}
