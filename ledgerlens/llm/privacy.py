@@ -1,10 +1,11 @@
 """Find and remove personal data, and the terms that would give it away.
 
 Identifiers (mail and IP addresses, card and phone numbers) are found by
-pattern.  A word beside one can reveal it even after it is gone, when the two
-keep appearing together.  The corpus tells how much: the pointwise mutual
-information of word and identifier, as a share of the identifier's own
-information.  Words above one threshold are generalised, above another removed.
+pattern.  A word can reveal one even after it is gone, when the two keep
+appearing in the same documents.  The corpus tells how much: the pointwise
+mutual information of word and identifier, as a share of the identifier's own
+information.  Words above one threshold are generalised, above another removed,
+wherever they stand in any document.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9
 KINDS = ("email", "ip", "card", "phone")
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
-# Characters and words on each side of an identifier that are examined.
+# Characters on each side of an identifier that tell copies of one passage from different ones.
 CONTEXT_CHARS = 80
-CONTEXT_WORDS = 4
 # Different surroundings in which a word must meet an identifier before the estimate counts.
 LEAST_CONTEXTS = 3
 GENERALISE_FROM = 0.7
@@ -68,62 +68,79 @@ def identifiers(text: Column) -> dict[str, Column]:
     }
 
 
+def own_words(text: Column) -> Column:
+    """The different words of a text, in lower case, without those inside mail addresses."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_remove(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}\p{M}]+")), "")
+
+
 def find_identifiers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, text_key`` and per kind the identifiers with the text around them, for every row."""
+    """``id, text_key``, per kind the identifiers with a hash of the text around them, and ``words``, for every row.
+
+    ``words`` are the row's different words if it has an identifier.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def surrounded(s: Column) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("entity"),
-                        F.substring(text, first + 1, s["start"] - first).alias("before"),
-                        F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after"))
-
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
-                       *(F.transform(found, surrounded).alias(kind) for kind, found in identifiers(text).items()))
-
+                        F.xxhash64(F.substring(text, first + 1, s["start"] - first),
+                                   F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS))).alias("context"))
 
-def nearby_terms(found: DataFrame) -> DataFrame:
-    """``id, text_key, entity, context, start, end, term``: the words closest to every identifier."""
-    mentions = found.select("id", "text_key", F.inline(F.concat(*KINDS)))
-    first = F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0))
+    found = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"),
+                        *(F.transform(spots, surrounded).alias(kind) for kind, spots in identifiers(text).items()))
+    return found.select("id", "text_key", *KINDS, F.when(F.size(F.concat(*KINDS)) > 0, own_words(F.col("text"))).alias("words"))
 
-    def placed(words: Column, offset: Column) -> Column:
-        return F.transform(F.slice(words, 1, CONTEXT_WORDS), lambda s: F.struct(
-            (s["start"] + offset).alias("start"), (s["end"] + offset).alias("end"), F.lower(s["value"]).alias("term")))
 
-    # A word cut by the edge of the context is left out.
-    before = F.filter(spans(F.col("before"), TERM), lambda s: (s["start"] > 0) | (first == 0))
-    after = F.filter(spans(F.col("after"), TERM), lambda s: s["end"] < CONTEXT_CHARS)
-    near = F.concat(placed(F.reverse(before), first), placed(after, F.col("end")))
-    return mentions.select("id", "text_key", "entity", F.xxhash64("before", "after").alias("context"), F.inline(near))
-
-
-def disclosing_terms(docs: DataFrame, found: DataFrame, text_col: str) -> DataFrame:
-    """``id, text_key, terms``: the word spans in each row that reveal one of its identifiers.
+def revealing_words(docs: DataFrame, found: DataFrame, text_col: str) -> DataFrame:
+    """``term, kind``: the words that reveal an identifier, to be ``generalised`` or ``removed``.
 
     With N rows, an identifier e in n(e) of them and a word t in n(t), the
     disclosure is log(N n(e,t) / (n(e) n(t))) / log(N / n(e)): 1 when the word
-    never appears without the identifier.  All rows count.  Copies of one
-    passage are one context, so repetition alone proves nothing.
+    never appears without the identifier.  All rows and all their words count.
+    Copies of one passage are one context, so repetition alone proves nothing.
     """
-    near = materialize(nearby_terms(found), "identifier-contexts")
-    together = (near.groupBy("entity", "term")
-                .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("id", "text_key").alias("both"))
+    row = F.xxhash64("id", "text_key").alias("row")
+    mentions = found.select(row, F.inline(F.concat(*KINDS))).select("row", "entity", "context").distinct()
+    entities = materialize(
+        mentions.groupBy("entity")
+        .agg(F.countDistinct("row").alias("with_entity"), F.countDistinct("context").alias("contexts"))
+        .where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "with_entity"), "repeated-identifiers")
+    together = (mentions.join(entities, "entity").join(found.where("words is not null").select(row, "words").distinct(), "row")
+                .select("row", "entity", "with_entity", "context", F.explode("words").alias("term"))
+                .groupBy("entity", "with_entity", "term")
+                .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("both"))
                 .where(F.col("contexts") >= LEAST_CONTEXTS))
-    entities = near.groupBy("entity").agg(F.countDistinct("id", "text_key").alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{M}]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = docs.select(F.explode(own_words(F.col(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     rows = F.lit(docs.count())
     share = (F.log(rows * F.col("both") / (F.col("with_entity") * F.col("with_term"))) / F.log(rows / F.col("with_entity")))
-    revealing = materialize(
-        together.join(terms, "term").join(entities, "entity").where(F.col("with_entity") < rows)
-        .withColumn("disclosure", share).where(F.col("disclosure") >= GENERALISE_FROM)
-        .select("entity", "term", F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("generalised")
-                .alias("kind")), "disclosing-terms")
     return materialize(
-        near.join(revealing, ["entity", "term"]).groupBy("id", "text_key", "start", "end").agg(F.max("kind").alias("kind"))
-        .groupBy("id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("terms")),
-        "disclosing-spans")
+        together.join(terms, "term").where(F.col("with_entity") < rows).withColumn("disclosure", share)
+        .where(F.col("disclosure") >= GENERALISE_FROM).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        .select("term", F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("generalised").alias("kind")),
+        "disclosing-terms")
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, text_key, terms``: every place of a revealing word, in each row that has one."""
+    revealing = revealing_words(docs, found, text_col)
+    text = F.col(text_col)
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text")).where("text is not null")
+    held = materialize(
+        keyed.select("id", "text_key", F.explode(own_words(F.col("text"))).alias("term")).join(revealing, "term")
+        .groupBy(F.col("id").alias("held id"), F.col("text_key").alias("held text"))
+        .agg(F.collect_set(F.when(F.col("kind") == "removed", F.col("term"))).alias("removed"),
+             F.collect_set("term").alias("revealing")), "rows-with-disclosing-terms")
+    same_row = F.col("id").eqNullSafe(F.col("held id")) & (F.col("text_key") == F.col("held text"))
+    places = spans(F.col("text"), TERM, lambda m: F.array_contains("revealing", F.lower(m)))
+    mails = identifiers(F.col("text"))["email"]
+    placed = (keyed.join(held, same_row).withColumn("mails", mails).withColumn("places", places)
+              .withColumn("places", F.filter("places", lambda s: ~F.exists(
+                  "mails", lambda m: (m["start"] <= s["start"]) & (s["start"] < m["end"])))))
+    kind = lambda s: F.when(F.array_contains("removed", F.lower(s["value"])), "removed").otherwise("generalised")
+    return materialize(placed.select("id", "text_key", F.transform("places", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), kind(s).alias("kind"))).alias("terms"))
+        .dropDuplicates(["id", "text_key"]), "disclosing-spans")
 
 
 def _listed(found: Column, kind: Column | None = None) -> Column:
@@ -138,7 +155,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     (kinds ``generalised`` and ``removed``).  A null text has none.
     """
     found = materialize(find_identifiers(docs, id_col, text_col), "identifiers")
-    terms = disclosing_terms(docs, found, text_col)
+    terms = disclosing_terms(docs, found, id_col, text_col)
     base = F.concat(*(_listed(F.col(k), F.lit(k)) for k in KINDS))
     more = F.sort_array(F.transform(F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,kind:string>>")),
                                     lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
@@ -167,7 +184,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     Columns and rows stay as they are otherwise; a null text stays null.
     """
-    terms = disclosing_terms(docs, materialize(find_identifiers(docs, id_col, text_col), "identifiers"), text_col)
+    terms = disclosing_terms(docs, materialize(find_identifiers(docs, id_col, text_col), "identifiers"), id_col, text_col)
     terms = terms.select(F.col("id").alias("term id"), F.col("text_key").alias("term text"), F.col("terms").alias("term spans"))
     text = F.col(text_col)
 

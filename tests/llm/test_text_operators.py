@@ -117,6 +117,17 @@ def test_revealing_words_go(spark):
     assert clean[11] == "she writes"
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    # Made-up letters: the name stands far from the address, and once without it.
+    between = "we write about the weather and the harvest of this year " * 4
+    texts = [f"Zaphod greets {between}{'abcdefghij'[i] * 3} zaphod@galaxy.example" for i in range(10)]
+    others = ["zaphod greets us", *[f"she greets {between}"] * 200]
+    docs = spark.createDataFrame(list(enumerate([*texts, *others])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert clean[0] == f" greets {between}aaa [EMAIL]"
+    assert clean[10] == " greets us" and clean[11] == others[1]
+
+
 def test_language_field_separates_and_follows_switches():
     # Made-up sentences.
     english = "the house and the garden are in the old town with this other thing\nthat was then the winter"
