@@ -43,10 +43,14 @@ BOILERPLATE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup privacy promo promoted promotion "
     "related recommended replies reply respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe tags teaser toolbar topbar widget widgets".split())
-NAME_EVIDENCE = {True: 2.0, False: -30.0}
+# Article, main or long text inside an element with a boilerplate name outweigh the name.
+NAME_EVIDENCE = {True: 2.0, False: -5.0}
+# Names that tell how a page is laid out or filed, not what an element holds.
+MODIFIER = re.compile(r"(?i)(?:has|with|without|no|category|tag|layout)[-_].*|.*[-_](?:layout|wrapper)")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LINK_EVIDENCE = -5.0
 WORD_EVIDENCE = 0.05
-MOST_WORDS = 40
+MOST_WORDS = 120
 BASE_EVIDENCE = 0.0
 # Capacity between neighbouring blocks, divided by their distance in the element tree.
 SMOOTHNESS = 3.0
@@ -114,18 +118,21 @@ class BlockReader(HTMLParser):
         evidence = TAG_EVIDENCE.get(tag, 0.0)
         if tag == "header" and up.in_article:
             evidence = 0.0
-        unseen = up.unseen or tag in UNSEEN
+        unseen, around = up.unseen or tag in UNSEEN, up.evidence
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and tag not in ("html", "body"):
-                names = {n.lower() for n in NAMES.findall(value)}
+            if name in ("class", "id", "role") and value and tag not in ("html", "body") and not (
+                    name == "id" and tag in HEADINGS):
+                names = {n.lower() for part in value.split() if not MODIFIER.fullmatch(part) for n in NAMES.findall(part)}
                 if names & BOILERPLATE_NAMES and not (up.in_article and names & {"header", "byline"}):
+                    # An advertisement inside an article gains nothing from the article.
                     evidence += NAME_EVIDENCE[False]
+                    around = min(around, 0.0)
                 elif names & CONTENT_NAMES:
                     evidence += NAME_EVIDENCE[True]
             elif name == "hidden" or name == "aria-hidden" and value == "true" or (
                     name == "style" and "display:none" in (value or "").replace(" ", "").lower()):
                 unseen = True
-        self.open = Element(tag, up, up.depth + 1, up.evidence + evidence, unseen,
+        self.open = Element(tag, up, up.depth + 1, around + evidence, unseen,
                             up.in_article or tag in ("article", "main"))
 
     def handle_endtag(self, tag: str) -> None:

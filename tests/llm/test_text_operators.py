@@ -156,6 +156,16 @@ def test_page_text():
     assert [pages.main_text(x) for x in (None, "", "<p>Hi", "<nav><a>x</a></nav>", "a &lt;b&gt;")] == ["", "", "Hi", "", "a <b>"]
 
 
+def test_names_do_not_decide_alone():
+    text = "The river rose by a metre in the night, and the lower fields stood under water until noon. " * 3
+    text = text.strip()
+    for page in (f"<div class='layout has-sidebar'><p>{text}</p></div>", f"<article class='post category-privacy'><p>{text}</p></article>",
+                 f"<div class='sidebar'><article><p>{text}</p></article></div>", f"<div class='widget'><p>{text} {text} {text}</p></div>"):
+        assert pages.main_text(page).startswith(text)
+    page = f"<article><h2 id='search'>Search</h2><p>{text}</p><div class='ad'>Buy two boats and get one free today</div></article>"
+    assert pages.main_text(page) == f"Search\n{text}"
+
+
 def test_minimum_cut_equals_search():
     draw = random.Random(5)
     for _ in range(200):
