@@ -3,8 +3,8 @@
 * ``account_turnover`` — daily debit and credit totals per account, in the
   account's currency and in roubles.
 * ``opening_balances`` — the balance mart's seed from a balance snapshot.
-* ``roll_balances`` — each valid account's balance for every day of a range,
-  chained from the previous day's balance.
+* ``balance_intervals`` and ``roll_balances`` — each valid account's balance
+  for every day of a range, chained from the previous day's balance.
 * ``f101_report`` — the monthly trial balance per ledger account.
 
 Rules shared by the marts:
@@ -30,22 +30,24 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
     date_lit, is_local_currency, ledger_number, ledger_prefix, money_sum, open_end, reporting_period,
-    signed_movement, to_roubles, zero,
+    side_sign, to_roubles, zero,
 )
 from ledgerlens.operators.temporal import (
-    clip_and_label_runs, join_rate_on_start, join_version_on_day, versions_overlapping,
+    END as VERSION_END, START as VERSION_START, join_rate_on_start, join_version_on_day, versions_overlapping,
 )
 from ledgerlens.schemas import F101_MEASURES, MONEY, WIDE
 
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
-BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
+BALANCES = ["balance_out", "balance_out_rub"]
+BALANCE_COLUMNS = ["on_date", "account_rk", *BALANCES]
 
 
-def posting_legs(postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def posting_legs(postings: DataFrame, start: dt.date, end: dt.date, *keep: str) -> DataFrame:
     """Each posting of ``[start, end]`` as its credit leg and its debit leg.
 
     One scan of the postings; the legs carry their amount on their own side
-    and NULL on the other.  An account on both legs gives two legs.
+    and NULL on the other.  An account on both legs gives two legs.  Columns
+    named in ``keep`` are passed on.
     """
     none = F.lit(None).cast(MONEY)
     legs = F.array(
@@ -55,7 +57,7 @@ def posting_legs(postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame
                  F.col("debet_amount").cast(MONEY).alias("debit")),
     )
     return (postings.where(F.col("oper_date").between(date_lit(start), date_lit(end)))
-            .select(F.col("oper_date").alias("on_date"), F.inline(legs)))
+            .select(F.col("oper_date").alias("on_date"), *keep, F.inline(legs)))
 
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
@@ -96,55 +98,90 @@ def opening_balances(balances: DataFrame, accounts: DataFrame, rates: DataFrame,
                             to_roubles("balance_out", "rate").alias("balance_out_rub"))
 
 
-def roll_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
-                  start: dt.date, end: dt.date) -> DataFrame:
-    """Balance mart rows for every day of ``[start, end]``.
+def balance_intervals(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
+                      start: dt.date, end: dt.date) -> DataFrame:
+    """Balances of ``[start, end]`` as intervals (``from_date``, ``to_date``, inclusive) between two events.
 
     ``previous`` holds the balance rows of ``start − 1`` (the opening
     snapshot, or stored mart rows).  For each account version valid on a
     day: balance = previous day's balance (0 if none or NULL) + sign ×
     (debit − credit), separately for native and rouble amounts.
 
-    The day-by-day chain is one window: versions are clipped to the range and
-    labelled with the unbroken run of validity they belong to, expanded to
-    days, matched with their turnover, and summed cumulatively per (account,
-    run).  Both windows are partitioned by account, so the day rows are
-    shuffled once.  A run that begins on ``start`` starts from ``previous``; any other
-    run starts from 0.  A window partition holds at most one row per day, so
-    hot accounts do not skew it.  Versions must not overlap.
+    The day-by-day chain is a running sum over the few days on which something
+    happens: the opening value, the start of a version, a turnover row.  Only
+    these events are shuffled, once, by account; days are spelled out later.  A
+    run of back-to-back versions that begins on ``start`` starts from
+    ``previous``; a run that begins after a gap starts from 0.  Turnover on days
+    without a valid version is ignored.  Versions must not overlap.
+
+    The chain is linear, so changes of turnover and opening balances give the
+    changes of the balances.
     """
-    runs = clip_and_label_runs(accounts, start, end).where(F.col("valid_from") <= F.col("valid_to"))
+    opening, version, move = 0, 1, 2  # order of the events of one day
+    clipped = versions_overlapping(accounts, start, end).select(
+        "account_rk", F.greatest(F.col(VERSION_START), date_lit(start)).alias("on_date"), F.lit(version).alias("_kind"),
+        F.least(F.col(VERSION_END), date_lit(end)).alias("_valid_to"), side_sign().alias("_sign"))
     base = previous.select(
-        "account_rk",
-        date_lit(start).alias("run_start"),
-        F.coalesce(F.col("balance_out").cast(MONEY), zero()).alias("base"),
-        F.coalesce(F.col("balance_out_rub").cast(MONEY), zero()).alias("base_rub"),
-    )
-    # The opening value is attached per version, before versions become days.
-    days = (runs.join(base, ["account_rk", "run_start"], "left")
-            .select("account_rk", F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"),
-                    "char_type", "run_start", "base", "base_rub"))
-    amounts = ["debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"]
-    moves = turnover.where(F.col("on_date").between(date_lit(start), date_lit(end))).select("account_rk", "on_date", *amounts)
-    # Day rows and turnover rows meet in one account-partitioned window: a day's
-    # turnover row sorts just before it.  Turnover on days without a valid
-    # version finds no day row and drops out.
-    both = days.withColumn("_kind", F.lit(1)).unionByName(moves.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
-    by_account = Window.partitionBy("account_rk").orderBy("on_date", "_kind")
-    same_day_move = (F.lag("_kind").over(by_account) == 0) & (F.lag("on_date").over(by_account) == F.col("on_date"))
-    attached = both.select(
-        "account_rk", "on_date", "_kind", "char_type", "run_start", "base", "base_rub",
-        *[F.when(same_day_move, F.lag(a).over(by_account)).alias(a) for a in amounts],
-    ).where(F.col("_kind") == 1)
-    chain = Window.partitionBy("account_rk", "run_start").orderBy("on_date") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    native = F.sum(signed_movement("debet_amount", "credit_amount")).over(chain)
-    rub = F.sum(signed_movement("debet_amount_rub", "credit_amount_rub")).over(chain)
-    return attached.select(
-        "on_date", "account_rk",
-        (F.coalesce(F.col("base"), zero()) + native).cast(MONEY).alias("balance_out"),
-        (F.coalesce(F.col("base_rub"), zero()) + rub).cast(MONEY).alias("balance_out_rub"),
-    )
+        "account_rk", date_lit(start).alias("on_date"), F.lit(opening).alias("_kind"),
+        *[F.coalesce(F.col(c).cast(MONEY), zero()).alias(f"_base_{c}") for c in BALANCES])
+    moves = turnover.where(F.col("on_date").between(date_lit(start), date_lit(end))).select(
+        "account_rk", "on_date", F.lit(move).alias("_kind"),
+        (F.col("debet_amount") - F.col("credit_amount")).alias("_move_balance_out"),
+        (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("_move_balance_out_rub"))
+    events = clipped.unionByName(base, allowMissingColumns=True).unionByName(moves, allowMissingColumns=True)
+
+    order = Window.partitionBy("account_rk").orderBy("on_date", "_kind")
+    before, upto = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    ended = F.last("_valid_to", ignorenulls=True).over(before)
+    new_run = (F.col("_kind") == version) & (ended.isNull() | (ended < F.date_sub("on_date", 1)))
+    known = (events.withColumn("_new_run", F.when(new_run, F.col("on_date")))
+             .select("account_rk", "on_date", "_kind", *[f"_move_{c}" for c in BALANCES],
+                     F.last("_new_run", ignorenulls=True).over(upto).alias("_run"),
+                     *[F.last(c, ignorenulls=True).over(upto).alias(c)
+                       for c in ("_valid_to", "_sign", *[f"_base_{b}" for b in BALANCES])])
+             .where((F.col("_kind") != opening) & (F.col("on_date") <= F.col("_valid_to"))))
+    run = Window.partitionBy("account_rk", "_run").orderBy("on_date", "_kind")
+    from_start = F.col("_run") == date_lit(start)
+    values = [
+        (F.when(from_start, F.coalesce(f"_base_{c}", zero())).otherwise(zero())
+         + F.sum((F.col("_sign") * F.coalesce(f"_move_{c}", zero())).cast(MONEY)).over(run.rowsBetween(Window.unboundedPreceding, 0)))
+        .cast(MONEY).alias(c) for c in BALANCES]
+    until = F.least("_valid_to", F.date_sub(F.lead("on_date").over(run), 1))
+    return (known.select("account_rk", F.col("on_date").alias("from_date"), until.alias("to_date"), *values)
+            .where(F.col("from_date") <= F.col("to_date")))
+
+
+def spell_out_days(intervals: DataFrame) -> DataFrame:
+    """One row per day of each interval, arranged by week.
+
+    Intervals are cut at week borders and shuffled by week before they become
+    days, so a write partitioned by day needs no second shuffle of the far more
+    numerous day rows.  Adaptive execution splits large weeks.
+    """
+    values = [c for c in intervals.columns if c not in ("from_date", "to_date")]
+    monday = F.explode(F.expr("sequence(cast(trunc(from_date, 'week') as date), to_date, interval 7 days)"))
+    weeks = intervals.withColumn("_week", monday).hint("rebalance", "_week")
+    days = F.sequence(F.greatest("from_date", "_week"), F.least("to_date", F.date_add("_week", 6)))
+    return weeks.select(F.explode(days).alias("on_date"), *values)
+
+
+def roll_balances(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
+                  start: dt.date, end: dt.date) -> DataFrame:
+    """Balance mart rows for every day of ``[start, end]``, arranged by week (see ``balance_intervals``)."""
+    return spell_out_days(balance_intervals(accounts, turnover, previous, start, end)).select(*BALANCE_COLUMNS)
+
+
+def merge_equal_intervals(intervals: DataFrame) -> DataFrame:
+    """Join intervals of one account that follow each other without a gap and hold equal values, NULLs included."""
+    order = Window.partitionBy("account_rk").orderBy("from_date")
+    continues = F.lag("to_date").over(order) == F.date_sub("from_date", 1)
+    for c in BALANCES:
+        continues = continues & F.lag(c).over(order).eqNullSafe(F.col(c))
+    first = intervals.withColumn("_first", F.when(~F.coalesce(continues, F.lit(False)), F.col("from_date")))
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    return (first.withColumn("_first", F.last("_first", ignorenulls=True).over(upto))
+            .groupBy("account_rk", F.col("_first").alias("from_date"))
+            .agg(F.max("to_date").alias("to_date"), *[F.first(c).alias(c) for c in BALANCES]))
 
 
 def report_members(accounts: DataFrame, ledger: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:

@@ -58,6 +58,13 @@ class MartFrames:
         rolled = marts.roll_balances(self.accounts(), self.turnover(), opening, self.start, self.end)
         return opening.unionByName(rolled)
 
+    def intervals(self) -> DataFrame:
+        """The same balances as value intervals, the opening day included."""
+        opening = self.opening()
+        rolled = marts.balance_intervals(self.accounts(), self.turnover(), opening, self.start, self.end)
+        day = F.col("on_date")
+        return opening.select("account_rk", day.alias("from_date"), day.alias("to_date"), *marts.BALANCES).unionByName(rolled)
+
 
 # ------------------------------------------------------------------ transforms
 

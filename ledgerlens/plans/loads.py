@@ -5,7 +5,8 @@ anything; a broken rule rejects the feed, leaves the table as it was and
 logs the error.  Keyed feeds are upserted: the last line of each key (by its
 sequence) replaces the stored row, keys absent from the feed stay.  The
 ledger feed updates only chapter, name and end date of a stored key.
-Postings have no key and are replaced in full, partitioned by business date.
+Postings have no key and are replaced in full, partitioned by business date;
+readers see the old postings until the new ones are complete.
 The run log's row count is the number of feed lines, repeats included.
 """
 
@@ -13,11 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens import schemas
+from ledgerlens.functions.columns import zero
 from ledgerlens.operators.merge import upsert, upsert_partial
 from ledgerlens.operators.validation import require_valid
+from ledgerlens.plans.incremental import record_deliveries
 from ledgerlens.runlog import RunLog
+from ledgerlens.schemas import NARROW, WIDE
 from ledgerlens.sources.csv_feeds import LINE_SEQ, FeedFiles
 from ledgerlens.sources.feeds import FeedTables, prepare_batch
 from ledgerlens.sources.warehouse import Warehouse
@@ -34,15 +39,29 @@ def load_feed(wh: Warehouse, log: RunLog, table: str, feed: DataFrame, seq: str
         batch = prepare_batch(feed, spec, seq)
         wh.ensure(table)
         if not spec.keys:
-            wh.overwrite(table, batch)
+            refresh_postings(wh, feed, batch)
         elif spec.update_columns:
-            wh.overwrite(table, upsert_partial(wh.read(table), batch, spec.keys, spec.update_columns, seq), stage=True)
+            wh.overwrite(table, upsert_partial(wh.read(table), batch, spec.keys, spec.update_columns, seq))
+        elif spec.partition_by:
+            touched = F.broadcast(batch.select(*spec.partition_by).distinct())  # one row per snapshot day
+            stored = wh.read(table).join(touched, list(spec.partition_by), "left_semi")
+            wh.write_partitions(table, upsert(stored, batch, spec.keys, seq))
         else:
-            wh.overwrite(table, upsert(wh.read(table), batch, spec.keys, seq), stage=True)
+            wh.overwrite(table, upsert(wh.read(table), batch, spec.keys, seq))
         run.rows_loaded = lines
     return lines
 
 
+def refresh_postings(wh: Warehouse, feed: DataFrame, batch: DataFrame) -> None:
+    """Replace all postings.  The delivery dates among the lines, if the feed has them, count as loaded."""
+    record = None
+    delivered_on = schemas.FEEDS[schemas.POSTINGS].delivered_on
+    if delivered_on in feed.columns:
+        def record(version: str) -> None:
+            record_deliveries(wh, version, feed.groupBy(delivered_on).agg(F.count(F.lit(1)).alias("rows_loaded")))
+    wh.overwrite(schemas.POSTINGS, batch.withColumn("delivery", F.lit(schemas.FULL_REFRESH)), before_publish=record)
+
+
 def load_delivery(wh: Warehouse, log: RunLog, feeds: FeedTables | FeedFiles, table: str) -> int:
     """Load one table from its delivery: a feed table, or a CSV file with its own rule for unreadable values."""
     if not isinstance(feeds, FeedFiles):
@@ -131,3 +150,32 @@ def table_row_count_rows(wh: Warehouse, tables: tuple[str, ...]) -> DataFrame:
             F.lit(table).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def loaded_tables(wh: Warehouse, results: list[tuple[str, str, int]]) -> DataFrame:
+    """What each table holds after its load ran: rows, the sum of all decimal columns, and characters of all text columns."""
+    rows = None
+    for table, status, lines in results:
+        fields = schemas.FEEDS[table].schema.fields
+        amounts = [F.coalesce(F.sum(f.name), zero(WIDE)).cast(NARROW) for f in fields if isinstance(f.dataType, T.DecimalType)]
+        texts = [F.coalesce(F.sum(F.length(f.name)), F.lit(0)) for f in fields if isinstance(f.dataType, T.StringType)]
+        one = wh.read(table).agg(F.count(F.lit(1)).alias("row_count"),
+                                 sum(amounts, zero(NARROW)).cast(WIDE).alias("amount_total"),
+                                 sum(texts, F.lit(0)).cast("long").alias("text_length")).select(
+            F.lit(table).alias("table_name"), F.lit(status).alias("status"), F.lit(lines).cast("long").alias("rows_loaded"),
+            "row_count", "amount_total", "text_length")
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
+
+
+def load_outcome(wh: Warehouse, log: RunLog, tables: tuple[str, ...] = schemas.LOAD_ORDER) -> DataFrame:
+    """Every table of a load chain with its logged status and line count, NULL if its load did not run, and its rows."""
+    runs = log.runs().select("table_name", "status", "rows_loaded")
+    return table_row_count_rows(wh, tables).join(runs, "table_name", "left").select(
+        "table_name", "status", "rows_loaded", "row_count")
+
+
+def postings_per_day(wh: Warehouse) -> DataFrame:
+    """Rows and credit total of the detail posting table per business day."""
+    return wh.read(schemas.POSTINGS).groupBy("oper_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("credit_amount"), zero(WIDE)).cast(WIDE).alias("credit"))

@@ -27,7 +27,7 @@ from ledgerlens.operators import marts
 from ledgerlens.operators.temporal import require_no_overlaps
 from ledgerlens.runlog import RunLog, _now
 from ledgerlens.sources.feeds import FeedTables
-from ledgerlens.sources.warehouse import Warehouse
+from ledgerlens.sources.warehouse import Warehouse, small_frame
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -102,7 +102,7 @@ def balance_job(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date
         previous = wh.read_days(schemas.BALANCE_MART, start - ONE_DAY, start - ONE_DAY)
         turnover = wh.read_days(schemas.TURNOVER, start, end)
         rows = marts.roll_balances(accounts, turnover, previous, start, end)
-        run.rows_loaded = wh.replace_days(schemas.BALANCE_MART, rows, start, end)
+        run.rows_loaded = wh.replace_days(schemas.BALANCE_MART, rows, start, end, arranged=True)
     return run.rows_loaded
 
 
@@ -115,7 +115,8 @@ def _chunks(start: dt.date, end: dt.date, chunk_days: int | None):
         lo = hi + ONE_DAY
 
 
-def _record_days(wh: Warehouse, backfill_id: str, start: dt.date, end: dt.date, lo: dt.date, hi: dt.date) -> None:
+def record_days(wh: Warehouse, backfill_id: str, start: dt.date, end: dt.date, lo: dt.date, hi: dt.date) -> None:
+    """Record the days ``[lo, hi]`` of a backfill of ``[start, end]`` as finished in both marts."""
     spark = wh.spark
     days = day_spine(spark, lo, hi).select(
         F.lit(backfill_id).alias("backfill_id"), F.lit(start).alias("range_start"), F.lit(end).alias("range_end"),
@@ -123,42 +124,32 @@ def _record_days(wh: Warehouse, backfill_id: str, start: dt.date, end: dt.date,
     wh.append(schemas.MART_PROGRESS, days.coalesce(1))
 
 
-def _record_start(wh: Warehouse, start: dt.date, end: dt.date) -> str:
-    """Record a new backfill, without a finished day, before it changes anything; returns its id."""
-    backfill_id = uuid.uuid4().hex
-    row = (backfill_id, start, end, None, _now())
-    wh.append(schemas.MART_PROGRESS, wh.spark.createDataFrame([row], schemas.MART_PROGRESS_SCHEMA).coalesce(1))
-    return backfill_id
-
-
-SEEDED = "stream-opening"
-
-
-def record_seeded(wh: Warehouse, day: dt.date) -> None:
-    """Record that a stream's balance mart holds its opening balances of ``day``."""
-    _record_days(wh, SEEDED, day, day, day, day)
+def _record_start(wh: Warehouse, start: dt.date, end: dt.date, done_before: dt.date | None = None) -> str:
+    """Record a new backfill before it changes anything; returns its id.
 
-
-def was_seeded(wh: Warehouse, day: dt.date) -> bool:
-    wh.ensure(schemas.MART_PROGRESS)
-    records = wh.read(schemas.MART_PROGRESS).where((F.col("backfill_id") == SEEDED) & (F.col("on_date") == F.lit(day)))
-    return not records.isEmpty()
+    Only the days before ``done_before`` (default: none) count as finished.
+    """
+    backfill_id, now = uuid.uuid4().hex, _now()
+    kept = ((done_before or start) - start).days
+    rows = [(backfill_id, start, end, day, now) for day in [None, *[start + i * ONE_DAY for i in range(kept)]]]
+    wh.append(schemas.MART_PROGRESS, small_frame(wh.spark, rows, schemas.MART_PROGRESS_SCHEMA))
+    return backfill_id
 
 
 def build_days(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.date, first: dt.date,
                backfill_id: str, chunk_days: int | None = None, check_versions: bool = True,
-               on_chunk: Callable[[dt.date, dt.date], None] | None = None) -> str:
-    """Build both marts for ``[first, end]`` of the backfill range ``[start, end]``.
+               on_chunk: Callable[[dt.date, dt.date], None] | None = None, until: dt.date | None = None) -> str:
+    """Build both marts for ``[first, until]`` (default: to ``end``) of the backfill range ``[start, end]``.
 
     Works chunk by chunk in date order: turnover, then balances, then a
     record of the chunk's days.  ``on_chunk`` is called after each record.
     """
     checked = not check_versions
-    for lo, hi in _chunks(first, end, chunk_days):
+    for lo, hi in _chunks(first, until or end, chunk_days):
         turnover_job(wh, log, inputs, lo, hi, check_versions=not checked)
         checked = True
         balance_job(wh, log, inputs, lo, hi, check_versions=False)
-        _record_days(wh, backfill_id, start, end, lo, hi)
+        record_days(wh, backfill_id, start, end, lo, hi)
         if on_chunk:
             on_chunk(lo, hi)
     return backfill_id
@@ -210,14 +201,19 @@ def resume_backfill(wh: Warehouse, log: RunLog, inputs, start: dt.date, end: dt.
     return first
 
 
-def recompute_from_day(wh: Warehouse, log: RunLog, inputs, first: dt.date, end: dt.date) -> None:
+def recompute_from_day(wh: Warehouse, log: RunLog, inputs, first: dt.date, end: dt.date,
+                       start: dt.date | None = None) -> None:
     """Rebuild both marts from ``first`` to ``end`` after the postings changed.
 
     Days before ``first`` are kept; the balance chain restarts from the stored
-    balances of ``first − 1``.
+    balances of ``first − 1``.  ``start`` is the first day of the range that the
+    marts hold (default: ``first``).  If the job stops, ``resume_backfill`` of
+    that range finishes it.
     """
-    turnover_job(wh, log, inputs, first, end)
-    balance_job(wh, log, inputs, first, end)
+    start = start or first
+    wh.ensure(schemas.MART_PROGRESS)
+    backfill_id = _record_start(wh, start, end, done_before=first)
+    build_days(wh, log, inputs, start, end, first, backfill_id)
 
 
 def rows_per_day_report(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens import schemas
 from ledgerlens.functions.columns import (
@@ -17,28 +17,25 @@ from ledgerlens.operators.temporal import join_version_on_day
 from ledgerlens.plans.loads import failed, load_detail_layer, table_row_count_rows
 from ledgerlens.plans.marts import DetailTables, backfill
 from ledgerlens.runlog import RunLog
-from ledgerlens.schemas import ACTIVE, PASSIVE, WIDE
+from ledgerlens.schemas import ACTIVE, NARROW, PASSIVE, WIDE
 from ledgerlens.sources.feeds import FeedTables
 from ledgerlens.sources.report_csv import read_csv_by_header, write_csv
 from ledgerlens.sources.warehouse import Warehouse
 
-# Report amounts narrowed before adding or subtracting them: decimal(38,8) + decimal(38,8)
-# would lose decimals, decimal(36,8) sums stay exact (the amounts fit in 28 integer digits).
-NARROW = T.DecimalType(36, 8)
-
 REPORT_KEY = ["from_date", "to_date", "chapter", "ledger_account", "characteristic"]
 MONTH_ARGUMENTS = (dt.date(2018, 2, 1), dt.date(2018, 3, 1), dt.date(2018, 4, 1))
 
 
-def f101_job(wh: Warehouse, log: RunLog, inputs, on_date: dt.date) -> int:
-    """Compute Form 101 for the period of ``on_date`` and replace that period only."""
-    from_date, to_date, _ = reporting_period(on_date)
+def f101_job(wh: Warehouse, log: RunLog, inputs, *on_dates: dt.date) -> int:
+    """Compute Form 101 for the period of each of ``on_dates``, in one Spark job, and replace these periods only."""
     with log.run(schemas.F101) as run:
-        wh.ensure(schemas.BALANCE_MART)
-        wh.ensure(schemas.TURNOVER)
-        rows = marts.f101_report(inputs.accounts(), inputs.ledger(), wh.read(schemas.BALANCE_MART),
-                                 wh.read(schemas.TURNOVER), on_date)
-        run.rows_loaded = wh.replace_partitions(schemas.F101, rows, [{"from_date": from_date, "to_date": to_date}])
+        wh.ensure_all([schemas.BALANCE_MART, schemas.TURNOVER])
+        balances, turnover = wh.read(schemas.BALANCE_MART), wh.read(schemas.TURNOVER)
+        accounts, ledger = inputs.accounts(), inputs.ledger()
+        rows = reduce(DataFrame.unionByName,
+                      [marts.f101_report(accounts, ledger, balances, turnover, d) for d in on_dates])
+        periods = [dict(zip(("from_date", "to_date"), reporting_period(d))) for d in on_dates]
+        run.rows_loaded = wh.replace_partitions(schemas.F101, rows, periods)
     return run.rows_loaded
 
 
@@ -162,8 +159,7 @@ def _marts_until(spark: SparkSession, folder: str, end: dt.date):
 def stored_months(spark: SparkSession, folder: str):
     """A warehouse whose report holds January to March 2018."""
     wh, log, feeds = _marts_until(spark, folder, schemas.RANGE_END)
-    for on_date in MONTH_ARGUMENTS:
-        f101_job(wh, log, feeds, on_date)
+    f101_job(wh, log, feeds, *MONTH_ARGUMENTS)
     return wh, log, feeds
 
 
@@ -228,8 +224,7 @@ def f101_mid_month_period(spark: SparkSession, folder: str) -> DataFrame:
     """
     mid = dt.date(2018, 2, 15)
     wh, log, feeds = _marts_until(spark, folder, reporting_period(mid)[1])
-    f101_job(wh, log, feeds, MONTH_ARGUMENTS[0])
-    f101_job(wh, log, feeds, mid)
+    f101_job(wh, log, feeds, MONTH_ARGUMENTS[0], mid)
     return wh.read(schemas.F101)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import RUN_LOG, RUN_LOG_SCHEMA
-from ledgerlens.sources.warehouse import Warehouse
+from ledgerlens.sources.warehouse import Warehouse, small_frame
 
 
 @dataclass
@@ -35,7 +35,7 @@ class RunLog:
 
     def _event(self, run: Run, status: str, end_time, rows, error) -> None:
         row = (run.log_id, run.start_time, end_time, run.table_name, status, rows, error)
-        self.wh.append(RUN_LOG, self.wh.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1))
+        self.wh.append(RUN_LOG, small_frame(self.wh.spark, [row], RUN_LOG_SCHEMA))
 
     @contextmanager
     def run(self, table_name: str):

@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(23, 8)
 RATE = T.DecimalType(14, 8)
 WIDE = T.DecimalType(38, 8)
+# Sums narrowed before they are added or subtracted: decimal(38,8) + decimal(38,8) would lose decimals, decimal(36,8)
+# sums stay exact (the amounts fit in 28 integer digits).
+NARROW = T.DecimalType(36, 8)
 
 # Side letters of an account: Cyrillic "А" (U+0410) marks an active account,
 # Cyrillic "П" (U+041F) a passive one.  Look-alike Latin letters are neither.
@@ -43,8 +46,12 @@ F101_EXPORT = "export.dm_f101_round_f"
 RUN_LOG = "logs.etl_log"
 MART_PROGRESS = "logs.mart_progress"
 POSTING_DELIVERIES = "logs.posting_deliveries"
-POSTINGS_BY_DELIVERY = "ds.ft_posting_f_delivery"
-POSTINGS_BY_BATCH = "ds.ft_posting_f_stream"
+MART_CHANGES = "logs.mart_changes"
+TURNOVER_CHANGES = "dm.dm_account_turnover_changes"
+BALANCE_CHANGES = "dm.dm_account_balance_changes"
+F101_CHANGES = "dm.dm_f101_round_changes"
+TURNOVER_KNOWN = "dm.dm_account_turnover_known_f"
+BALANCE_INTERVALS = "dm.dm_account_balance_intervals_f"
 
 
 def _struct(*fields: tuple[str, T.DataType, bool]) -> T.StructType:
@@ -85,6 +92,13 @@ TURNOVER_SCHEMA = _struct(
 BALANCE_MART_SCHEMA = _struct(
     ("on_date", D, True), ("account_rk", L, False), ("balance_out", MONEY, True), ("balance_out_rub", MONEY, True)
 )
+# The turnover mart on two time axes: business day, and the days on which each state was the latest known.
+TURNOVER_KNOWN_SCHEMA = T.StructType(TURNOVER_SCHEMA.fields[:2] + [
+    T.StructField("known_from", D, False), T.StructField("known_to", D)] + TURNOVER_SCHEMA.fields[2:])
+BALANCE_INTERVALS_SCHEMA = _struct(
+    ("account_rk", L, False), ("from_date", D, False), ("to_date", D, False), ("balance_out", MONEY, True),
+    ("balance_out_rub", MONEY, True),
+)
 F101_MEASURES = tuple(
     f"{m}_{c}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in ("rub", "val", "total")
 )
@@ -97,15 +111,33 @@ RUN_LOG_SCHEMA = _struct(
     ("table_name", S, True), ("status", S, True), ("rows_loaded", L, True), ("error_message", S, True),
 )
 
+# The load history as other systems deliver it, with numeric run ids.
+DELIVERED_RUN_LOG_SCHEMA = T.StructType([T.StructField("log_id", L, False)] + RUN_LOG_SCHEMA.fields[1:])
+
+
+def _changes(keys: list[T.StructField], values: list[T.StructField]) -> T.StructType:
+    """Changed rows of a mart: which change, the key, whether the row was and is there, the values before and after."""
+    sides = [T.StructField(f"{v.name}_{side}", v.dataType) for v in values for side in ("before", "after")]
+    flags = [T.StructField(n, T.BooleanType(), False) for n in ("was_stored", "is_stored")]
+    return T.StructType([T.StructField("change_id", S, False), *keys, *flags, *sides])
+
+
+TURNOVER_CHANGES_SCHEMA = _changes(TURNOVER_SCHEMA.fields[:2], TURNOVER_SCHEMA.fields[2:])
+BALANCE_CHANGES_SCHEMA = _changes(BALANCE_MART_SCHEMA.fields[:2], BALANCE_MART_SCHEMA.fields[2:])
+F101_CHANGES_SCHEMA = _changes(F101_SCHEMA.fields[:5], F101_SCHEMA.fields[5:])
+# A change is ``ready`` when its rows are written and ``applied`` when the marts hold them.
+MART_CHANGES_SCHEMA = _struct(("change_id", S, False), ("status", S, False), ("noted_at", T.TimestampType(), False))
+
 # Days a mart backfill has finished: both marts are written for the day.
 MART_PROGRESS_SCHEMA = _struct(
     ("backfill_id", S, False), ("range_start", D, False), ("range_end", D, False),
     # NULL in the row that records a backfill's start.
     ("on_date", D, True), ("finished_at", T.TimestampType(), False),
 )
-# Posting delivery files appended by the incremental load.
+# Delivery files whose postings a version of the posting table holds.
 POSTING_DELIVERIES_SCHEMA = _struct(
-    ("feed_date", D, False), ("rows_loaded", L, False), ("finished_at", T.TimestampType(), False),
+    ("version", S, False), ("feed_date", D, False), ("rows_loaded", L, False),
+    ("finished_at", T.TimestampType(), False),
 )
 
 
@@ -118,6 +150,8 @@ class FeedSpec:
     ``update_columns`` restricts what a repeated key overwrites (the other
     columns keep the key's first line).  ``date_format`` is the pattern of
     business dates in the CSV delivery and ``encoding`` its character set.
+    ``delivered_on`` names the column with a line's delivery date, in a feed
+    that has one instead of ``feed_seq``.
     """
 
     table: str
@@ -132,6 +166,13 @@ class FeedSpec:
     encoding: str = "UTF-8"
     partition_by: tuple[str, ...] = ()
     length_rules: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    delivered_on: str | None = None
+
+    @property
+    def feed_schema(self) -> T.StructType:
+        """Columns of the delivered feed table: the detail columns and the line's place in its delivery."""
+        place = T.StructField(self.delivered_on, D) if self.delivered_on else T.StructField("feed_seq", L)
+        return T.StructType(self.schema.fields + [place])
 
     @property
     def columns(self) -> list[str]:
@@ -146,10 +187,10 @@ FEEDS: dict[str, FeedSpec] = {  # keyed by detail table name
     s.table: s
     for s in (
         FeedSpec(BALANCES, "balance_feed", BALANCE_SCHEMA, ("on_date", "account_rk"),
-                 ("on_date", "account_rk"), date_format="d.M.yyyy"),
+                 ("on_date", "account_rk"), date_format="d.M.yyyy", partition_by=("on_date",)),
         FeedSpec(POSTINGS, "posting_feed", POSTING_SCHEMA, (),
                  ("oper_date", "credit_account_rk", "debet_account_rk"), date_format="d-M-yyyy",
-                 partition_by=("oper_date",)),
+                 partition_by=("delivery", "oper_date"), delivered_on="feed_date"),
         FeedSpec(ACCOUNTS, "account_feed", ACCOUNT_SCHEMA, ("data_actual_date", "account_rk"),
                  tuple(f.name for f in ACCOUNT_SCHEMA.fields),
                  max_length={"account_number": 20, "char_type": 1, "currency_code": 3},
@@ -173,22 +214,31 @@ FEEDS: dict[str, FeedSpec] = {  # keyed by detail table name
 # Order in which the detail layer is loaded.
 LOAD_ORDER = (BALANCES, POSTINGS, ACCOUNTS, CURRENCIES, RATES, LEDGER)
 
-# Postings kept per delivery file, so a file can be rewritten without touching others.
-POSTINGS_BY_DELIVERY_SCHEMA = T.StructType(POSTING_SCHEMA.fields + [T.StructField("feed_date", D, False)])
-# Postings kept per streaming micro-batch, so a replayed batch replaces its own rows.
-POSTINGS_BY_BATCH_SCHEMA = T.StructType(POSTING_SCHEMA.fields + [T.StructField("batch_id", L, False)])
+# A stored posting also names the load that wrote it: ``full`` for a full refresh, a delivery file's date, or a
+# stream's micro-batch.  A load that runs again replaces its own rows.
+FULL_REFRESH = "full"
+STORED_POSTING_SCHEMA = T.StructType(POSTING_SCHEMA.fields + [T.StructField("delivery", S, False)])
 
 MART_SCHEMAS = {
     TURNOVER: TURNOVER_SCHEMA,
     BALANCE_MART: BALANCE_MART_SCHEMA,
     F101: F101_SCHEMA,
     F101_COPY: F101_SCHEMA,
+    TURNOVER_CHANGES: TURNOVER_CHANGES_SCHEMA,
+    BALANCE_CHANGES: BALANCE_CHANGES_SCHEMA,
+    F101_CHANGES: F101_CHANGES_SCHEMA,
+    MART_CHANGES: MART_CHANGES_SCHEMA,
+    TURNOVER_KNOWN: TURNOVER_KNOWN_SCHEMA,
+    BALANCE_INTERVALS: BALANCE_INTERVALS_SCHEMA,
 }
 MART_PARTITIONS = {
     TURNOVER: ("on_date",),
     BALANCE_MART: ("on_date",),
     F101: ("from_date", "to_date"),
-    F101_COPY: (),
+    TURNOVER_CHANGES: ("change_id",),
+    BALANCE_CHANGES: ("change_id",),
+    F101_CHANGES: ("change_id",),
+    TURNOVER_KNOWN: ("on_date",),
 }
 
 FEED_BY_NAME: dict[str, FeedSpec] = {spec.feed: spec for spec in FEEDS.values()}

@@ -2,7 +2,8 @@
 
 Each feed has its own character set and business-date format
 (``schemas.FeedSpec``).  Columns bind by header name whatever their case or
-order; extra columns are ignored; empty fields are NULL.  Every value is
+order; extra columns are ignored; empty fields are NULL; quoted fields may hold
+line breaks.  Every value is
 read as text and cast by name, so a value that does not parse becomes NULL
 and is caught by validation (``bad_value`` rules) instead of shifting
 columns.  The line order of the delivery is kept in a ``line_seq`` column so
@@ -11,41 +12,57 @@ that "the last line of a key wins" holds for CSV loads too.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schemas
 from ledgerlens.functions.columns import parse_date
+from ledgerlens.sources.csv_records import LINE_SEQ, read_records
 
-BOM = "﻿"
-LINE_SEQ = "line_seq"
+BOM = "\ufeff"
 # Sequence numbers per numbering bucket when lines are put in feed order.
 SEQ_BUCKET = 1 << 20
+CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
 
 
 def normalize_header(name: str) -> str:
     return name.lstrip(BOM).strip().lower()
 
 
+def read_header(spark: SparkSession, path: str, encoding: str) -> tuple[bytes, list[str]]:
+    """The first line of a delivered file, and the column names in it."""
+    first = (spark.read.option("lineSep", "\n").text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("value").cast("binary")).first())
+    if first is None:
+        raise ValueError(f"{path}: no header line")
+    line = bytes(first[0]).removesuffix(b"\r")
+    return line, [normalize_header(n) for n in next(csv.reader([line.decode(encoding)], delimiter=";"))]
+
+
 def read_raw(spark: SparkSession, path: str, spec: schemas.FeedSpec) -> DataFrame:
-    """All fields as text, headers lower-cased, with the delivery's line order."""
-    raw = (spark.read.option("header", True).option("sep", ";").option("escape", '"').option("encoding", spec.encoding)
-           .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
-    renamed = raw.toDF(*[normalize_header(c) for c in raw.columns])
-    order = F.struct(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("file_block_start"),
-                     F.monotonically_increasing_id().alias("row"))
-    return renamed.withColumn(LINE_SEQ, order)
+    """All fields as text under their lower-cased headers, the delivery's line order, and ``_bad`` for broken lines.
+
+    A line is broken if it holds bytes that can't be decoded, a quote that never
+    ends, or another number of fields than the header.
+    """
+    header, names = read_header(spark, path, spec.encoding)
+    records = read_records(spark, path).where(
+        (F.col(f"{LINE_SEQ}.file_block_start") != 0) | (F.col("record") != F.lit(header))).where(F.length("record") > 0)
+    text = F.decode("record", spec.encoding) if spec.encoding != "UTF-8" else F.col("record").cast("string")
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    parsed = F.from_csv(F.make_valid_utf8(text), f"{fields}, _malformed string", CSV_OPTIONS)
+    bad = ~F.col("closed") | ~F.is_valid_utf8(text) | F.col("_f._malformed").isNotNull()
+    return records.withColumn("_f", parsed).select(
+        *[F.nullif(F.col(f"_f.c{i}"), F.lit("")).alias(n) for i, n in enumerate(names)], LINE_SEQ, bad.alias("_bad"))
 
 
 def _typed(raw: Column, f: T.StructField, spec: schemas.FeedSpec) -> Column:
     if isinstance(f.dataType, T.DateType):
         return parse_date(raw, spec.date_format)
-    if isinstance(f.dataType, T.StringType):
-        # The reader puts this character where bytes can't be decoded.
-        return F.when(~F.contains(raw, F.lit("\ufffd")), raw)
     if isinstance(f.dataType, T.DecimalType):
         # A value with more decimals than its column is refused, not rounded.
         value = raw.try_cast(f.dataType)
@@ -68,7 +85,7 @@ def read_feed_csv(spark: SparkSession, path: str, spec: schemas.FeedSpec,
     missing = [c for c in spec.required if c not in present]
     if missing:
         raise ValueError(f"{spec.feed}: missing required columns {missing}")
-    cols, bad = [], [F.lit(False)]
+    cols, bad = [], [F.col("_bad")]
     for f in schema.fields:
         if f.name in present:
             value = _typed(F.col(f.name), f, spec)

@@ -17,8 +17,9 @@ RUN_LOG_FEED = "run_log"
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One delivered feed table, as stored."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{feed}.parquet")
+    """One delivered feed table, read with its declared schema."""
+    schema = schemas.FEED_BY_NAME[feed].feed_schema if feed in schemas.FEED_BY_NAME else schemas.DELIVERED_RUN_LOG_SCHEMA
+    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{feed}.parquet").select(*schema.fieldNames())
 
 
 def feed_for(spark: SparkSession, folder: str, table: str) -> DataFrame:

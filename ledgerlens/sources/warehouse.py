@@ -1,24 +1,28 @@
 """Stored tables: the detail layer ``ds``, the marts ``dm`` and the run log ``logs``.
 
-Each table is a Parquet folder under one warehouse root, named after the
-table (``ds.ft_posting_f`` lives in ``<root>/ds/ft_posting_f``).  Daily marts
-are partitioned by business date and the report by its period, so a job that
-replaces one day or one period rewrites only those partitions, and readers
-that filter on the date read only those folders.
-
-Writes never read and overwrite the same files in one job: when the new
-contents of a table are computed from the table itself (an upsert), they are
-first written to a staging folder of this run and published from there.
-Publishing to plain Parquet is not atomic for concurrent readers; one writer
-per table is assumed.
+Each table is a folder under one warehouse root, named after the table
+(``ds.ft_posting_f`` lives in ``<root>/ds/ft_posting_f``).  It holds complete
+versions of the table's Parquet files and, in ``_published``, one empty marker
+file per finished version; the newest marker names the version readers see.
+Replacing a whole table writes a new version beside the old one and publishes
+it last, so a write that fails halfway changes nothing for readers, and new
+contents may be computed from the table itself.
+
+Daily marts are partitioned by business date and the report by its period.  A
+job that replaces one day or one period rewrites only those partitions of the
+current version, and readers that filter on the date read only those folders.
+Such a replacement is not atomic across partitions; the jobs can be run again
+after a stop.  One writer per table is assumed.
+
+Superseded versions are kept (``superseded`` lists them); delete them when no
+reader needs them any more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +37,20 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     schemas.RUN_LOG: schemas.RUN_LOG_SCHEMA,
     schemas.MART_PROGRESS: schemas.MART_PROGRESS_SCHEMA,
     schemas.POSTING_DELIVERIES: schemas.POSTING_DELIVERIES_SCHEMA,
-    schemas.POSTINGS_BY_DELIVERY: schemas.POSTINGS_BY_DELIVERY_SCHEMA,
-    schemas.POSTINGS_BY_BATCH: schemas.POSTINGS_BY_BATCH_SCHEMA,
+    schemas.POSTINGS: schemas.STORED_POSTING_SCHEMA,
 }
 TABLE_PARTITIONS: dict[str, tuple[str, ...]] = {
     **{name: spec.partition_by for name, spec in schemas.FEEDS.items()},
     **schemas.MART_PARTITIONS,
-    schemas.RUN_LOG: (),
-    schemas.MART_PROGRESS: (),
-    schemas.POSTING_DELIVERIES: (),
-    schemas.POSTINGS_BY_DELIVERY: ("feed_date",),
-    schemas.POSTINGS_BY_BATCH: ("oper_date", "batch_id"),
 }
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python workers."""
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
 class Warehouse:
     """The stored tables of one installation, rooted at a shared folder."""
 
@@ -60,7 +64,7 @@ class Warehouse:
         return cls(spark, fresh_dir(spark, name))
 
     # ----------------------------------------------------------------- layout
-    def path(self, table: str) -> str:
+    def _table_dir(self, table: str) -> str:
         layer, name = table.split(".", 1)
         return f"{self.root}/{layer}/{name}"
 
@@ -75,15 +79,43 @@ class Warehouse:
         p = sc._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
+    def versions(self, table: str) -> list[str]:
+        """Names of the table's published versions, oldest first."""
+        fs, p = self._fs_path(f"{self._table_dir(table)}/_published")
+        return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+    def superseded(self, table: str) -> list[str]:
+        """Folders of published versions that a newer one has replaced."""
+        return [f"{self._table_dir(table)}/{v}" for v in self.versions(table)[:-1]]
+
+    def current_version(self, table: str) -> str | None:
+        return (self.versions(table) or [None])[-1]
+
+    def _next_version(self, table: str) -> str:
+        number = int((self.current_version(table) or "v0-").split("-")[0][1:]) + 1
+        return f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _publish(self, table: str, version: str) -> None:
+        fs, marker = self._fs_path(f"{self._table_dir(table)}/_published/{version}")
+        fs.create(marker, False).close()
+
     def exists(self, table: str) -> bool:
-        fs, p = self._fs_path(self.path(table))
-        return bool(fs.exists(p))
+        return self.current_version(table) is not None
+
+    def path(self, table: str) -> str:
+        """Folder of the version that readers see."""
+        version = self.current_version(table)
+        if version is None:
+            raise LookupError(f"table {table} does not exist")
+        return f"{self._table_dir(table)}/{version}"
 
     def ensure(self, table: str) -> None:
         """Create the table, empty, if it does not exist yet."""
         if not self.exists(table):
-            empty = self.spark.createDataFrame([], self.schema(table)).coalesce(1)
-            self._writer(empty, table).mode("overwrite").parquet(self.path(table))
+            version = self._next_version(table)
+            fs, p = self._fs_path(f"{self._table_dir(table)}/{version}")
+            fs.mkdirs(p)
+            self._publish(table, version)
 
     def ensure_all(self, tables: Iterable[str] | None = None) -> None:
         for table in tables or TABLE_SCHEMAS:
@@ -91,106 +123,101 @@ class Warehouse:
 
     # ------------------------------------------------------------------ reads
     def read(self, table: str) -> DataFrame:
-        """The whole table, columns in schema order."""
+        """The whole table, columns in schema order; a detail table has its feed's columns."""
+        schema = self.schema(table)
+        shown = schemas.FEEDS[table].schema if table in schemas.FEEDS else schema
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*shown.fieldNames())
+
+    def read_stored(self, table: str) -> DataFrame:
+        """The whole table with every stored column, such as the delivery of a posting."""
         schema = self.schema(table)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     def read_days(self, table: str, start: dt.date, end: dt.date, column: str = "on_date") -> DataFrame:
         """Rows of an inclusive date range; the filter prunes partitions."""
         return self.read(table).where(F.col(column).between(F.lit(start), F.lit(end)))
 
     # ----------------------------------------------------------------- writes
-    def _writer(self, df: DataFrame, table: str):
-        """Writer for a table; partitioned tables are rebalanced on their partition columns first.
-
-        Without the rebalance every task would write one file per partition
-        value it holds (tasks × days small files).  The rebalance lets
-        adaptive execution cut each day into files of the advisory size,
-        splitting large days and merging small ones.
+    def _write(self, df: DataFrame, table: str, path: str, mode: str, partition_mode: str = "static",
+               arranged: bool = False) -> tuple[int, set[str]]:
+        """Write ``df`` to ``path``; returns the rows and the partition folders written.
+
+        Partitioned tables are rebalanced on their partition columns first,
+        unless the rows come ``arranged`` by them.  Without the rebalance every
+        task would write one file per partition value it holds (tasks × days
+        small files); with it, adaptive execution cuts each day into files of
+        the advisory size.  Rows are counted in the writing tasks, so a lost
+        shuffle stage that runs again is not counted twice.
         """
         parts = self.partitions(table)
-        out = df.select(*[f.name for f in self.schema(table).fields])
-        if not parts:
-            return out.write
-        return out.hint("rebalance", *parts).write.partitionBy(*parts)
-
-    def _stage(self, df: DataFrame, table: str) -> DataFrame:
-        """Materialise ``df`` in this run's staging folder and read it back."""
-        path = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def overwrite(self, table: str, df: DataFrame, stage: bool = False) -> int:
-        """Replace the whole table with ``df``; returns the rows written.
-
-        ``stage`` must be set when ``df`` reads the table it replaces.
-        """
-        if stage:
-            df = self._stage(df, table)
+        out = df.select(*self.schema(table).fieldNames())
+        if parts and not arranged:
+            out = out.hint("rebalance", *parts)
+        folder = F.concat_ws("/", *[F.concat(F.lit(f"{p}="), F.col(p).cast("string")) for p in parts])
         obs = Observation()
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (self._writer(observed, table).mode("overwrite").option("partitionOverwriteMode", "static")
-         .parquet(self.path(table)))
-        return int(obs.get["rows"])
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"),
+                          F.array_join(F.collect_set(folder), "\n").alias("folders"))
+        writer = out.write.partitionBy(*parts) if parts else out.write
+        writer.mode(mode).option("partitionOverwriteMode", partition_mode).parquet(path)
+        seen = obs.get
+        return int(seen["rows"]), set(filter(None, (seen["folders"] or "").split("\n")))
+
+    def overwrite(self, table: str, df: DataFrame, before_publish: Callable[[str], None] | None = None) -> int:
+        """Replace the whole table with ``df``, which may read the table itself; returns the rows written.
+
+        Readers see the old version until the new one is complete.
+        ``before_publish`` is called with the new version's name when its
+        files are written and before readers see them.
+        """
+        version = self._next_version(table)
+        path = f"{self._table_dir(table)}/{version}"
+        try:
+            rows, _ = self._write(df, table, path, "errorifexists")
+            if before_publish:
+                before_publish(version)
+        except Exception:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+            raise
+        self._publish(table, version)
+        return rows
 
     def append(self, table: str, df: DataFrame) -> int:
-        obs = Observation()
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        self._writer(observed, table).mode("append").parquet(self.path(table))
-        return int(obs.get["rows"])
-
-    def _partition_files(self, table: str, rel_dirs: Iterable[str]) -> set[str]:
-        """Data files now in the listed partition folders (only those folders are listed)."""
-        fs, _ = self._fs_path(self.root)
-        found = set()
-        for rel in rel_dirs:
-            _, p = self._fs_path(f"{self.path(table)}/{rel}")
-            if fs.exists(p):
-                found |= {str(st.getPath()) for st in fs.listStatus(p)
-                          if not st.getPath().getName().startswith(("_", "."))}
-        return found
+        self.ensure(table)
+        return self._write(df, table, self.path(table), "append")[0]
+
+    def write_partitions(self, table: str, df: DataFrame) -> int:
+        """Replace the partitions that ``df`` has rows for; returns the rows written."""
+        self.ensure(table)
+        return self._write(df, table, self.path(table), "overwrite", "dynamic")[0]
 
     def replace_partitions(self, table: str, df: DataFrame, keys: Iterable[dict[str, object]],
-                           stage: bool = False) -> int:
+                           arranged: bool = False) -> int:
         """Replace the listed partitions with ``df``'s rows, and only those.
 
         Every partition of ``keys`` ends up holding exactly the rows of ``df``
         for it; one with no rows in ``df`` is emptied.  Other partitions are not
-        touched.  ``df`` must not hold rows outside ``keys``.  Returns the
-        number of rows written.
+        touched.  ``df`` may read the partitions it replaces, but must not hold
+        rows outside ``keys``.  Returns the number of rows written.
         """
         self.ensure(table)
-        parts = self.partitions(table)
-        wanted = {self._partition_dir(parts, k) for k in keys}
-        if stage:
-            df = self._stage(df, table)
-        before = self._partition_files(table, wanted)
-        obs = Observation()
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (self._writer(observed, table).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .parquet(self.path(table)))
-        # Files that survived the write belong to partitions the new rows did not reach.
-        stale = {self._dir_of(f, parts) for f in before & self._partition_files(table, wanted)}
-        data_fields = [f for f in self.schema(table).fields if f.name not in parts]
-        for rel in sorted(stale):
-            empty = self.spark.createDataFrame([], T.StructType(data_fields)).coalesce(1)
-            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{rel}")
-        return int(obs.get["rows"])
-
-    def replace_days(self, table: str, df: DataFrame, start: dt.date, end: dt.date, stage: bool = False) -> int:
+        parts, path = self.partitions(table), self.path(table)
+        rows, written = self._write(df, table, path, "overwrite", "dynamic", arranged)
+        data = T.StructType([f for f in self.schema(table).fields if f.name not in parts])
+        for folder in sorted({self._partition_dir(parts, k) for k in keys} - written):
+            fs, p = self._fs_path(f"{path}/{folder}")
+            if fs.exists(p):
+                self.spark.createDataFrame([], data).coalesce(1).write.mode("overwrite").parquet(f"{path}/{folder}")
+        return rows
+
+    def replace_days(self, table: str, df: DataFrame, start: dt.date, end: dt.date, arranged: bool = False) -> int:
         days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-        return self.replace_partitions(table, df, [{"on_date": d} for d in days], stage=stage)
+        return self.replace_partitions(table, df, [{"on_date": d} for d in days], arranged=arranged)
 
     @staticmethod
     def _partition_dir(parts: tuple[str, ...], key: dict[str, object]) -> str:
         return "/".join(f"{p}={key[p]}" for p in parts)
 
-    @staticmethod
-    def _dir_of(file: str, parts: tuple[str, ...]) -> str:
-        found = {m.group(1): m.group(2) for m in re.finditer(r"/([^/=]+)=([^/]*)", file)}
-        return "/".join(f"{p}={found.get(p, '')}" for p in parts)
-
     def append_by_name(self, table: str, df: DataFrame) -> int:
         """Append rows matched to the table's columns by name.
 

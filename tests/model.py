@@ -16,7 +16,9 @@ LOCAL = ("810", "643")
 class Bank:
     """Balances, turnover and Form 101 of a feed folder, by account and day."""
 
-    def __init__(self, folder: str, opening: dt.date, end: dt.date):
+    def __init__(self, folder: str, opening: dt.date, end: dt.date, delivered=lambda posting: True, first_lines=()):
+        """``delivered`` picks the postings; feeds named in ``first_lines`` count with each key's first line."""
+        self.first_lines, self.opening, self.end = first_lines, opening, end
         self.accounts = defaultdict(list)
         for row in self.latest(folder, "account_feed", "data_actual_date", "account_rk"):
             self.accounts[row["account_rk"]].append(row)
@@ -24,7 +26,8 @@ class Bank:
                       for r in self.latest(folder, "rate_feed", "data_actual_date", "currency_rk")}
         self.chart = self.latest(folder, "ledger_feed", "ledger_account", "start_date")
         self.turnover = defaultdict(lambda: [Decimal(0), Decimal(0)])
-        for p in pq.read_table(f"{folder}/posting_feed.parquet").to_pylist():
+        self.postings = [p for p in pq.read_table(f"{folder}/posting_feed.parquet").to_pylist() if delivered(p)]
+        for p in self.postings:
             for side, leg in enumerate(("debet", "credit")):
                 self.turnover[p["oper_date"], p[f"{leg}_account_rk"]][side] += p[f"{leg}_amount"] or 0
         self.balances = {}
@@ -37,9 +40,9 @@ class Bank:
             self.close(day)
             day += DAY
 
-    @staticmethod
-    def latest(folder: str, feed: str, *key: str) -> list[dict]:
-        lines = sorted(pq.read_table(f"{folder}/{feed}.parquet").to_pylist(), key=lambda r: r["feed_seq"])
+    def latest(self, folder: str, feed: str, *key: str) -> list[dict]:
+        lines = sorted(pq.read_table(f"{folder}/{feed}.parquet").to_pylist(), key=lambda r: r["feed_seq"],
+                       reverse=feed in self.first_lines)
         return list({tuple(r[k] for k in key): r for r in lines}.values())
 
     def version(self, account: int, day: dt.date) -> dict | None:
@@ -60,6 +63,11 @@ class Bank:
                 moves = (debit - credit, self.roubles(account, day, debit) - self.roubles(account, day, credit))
                 self.balances[day, account] = tuple((b or 0) + sign * m for b, m in zip(before, moves))
 
+    def turnover_rows(self) -> dict[tuple, tuple]:
+        """The turnover mart by (day, account): credit and debit, each in account currency and roubles."""
+        return {(day, account): (credit, self.roubles(account, day, credit), debit, self.roubles(account, day, debit))
+                for (day, account), (debit, credit) in self.turnover.items() if self.opening < day <= self.end}
+
     def form_101(self, first: dt.date, last: dt.date) -> dict[tuple, list]:
         """Per (chapter, ledger account, side): rouble, foreign and total sums of the four measures."""
         moved = defaultdict(lambda: [Decimal(0), Decimal(0)])

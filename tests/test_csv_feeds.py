@@ -83,3 +83,29 @@ def test_csv_files_load_until_one_fails(spark, tmp_path):
     assert results == [(schemas.BALANCES, "success", 2), (schemas.POSTINGS, "success", 1), (schemas.ACCOUNTS, "error", 0)]
     assert [r.balance_out for r in wh.read(schemas.BALANCES).collect()] == [2]
     assert "missing required columns" in log.runs().where("status = 'error'").first()["error_message"]
+
+
+@pytest.mark.parametrize("block", [300, 5000, 1 << 27])
+def test_line_breaks_inside_quotes_survive_any_split(spark, tmp_path, block):
+    # Made-up names with line breaks, separators and quotes, some longer than a block.
+    names = ["plain", "two\nlines", 'a "quoted"\r\nname; with all', "x\n" * 400, "", "ends with break\n"] * 40
+    text = "ledger_account;start_date;ledger_account_name\r\n" + "".join(
+        '{};2008-01-01;"{}"\r\n'.format(i, n.replace('"', '""')) for i, n in enumerate(names))
+    (tmp_path / "l.csv").write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(block))
+    try:
+        rows, rules = read_feed_csv(spark, str(tmp_path / "l.csv"), schemas.FEEDS[schemas.LEDGER])
+        got = [(r.ledger_account, r.ledger_account_name) for r in rows.orderBy("line_seq").collect()]
+        assert got == [(i, n or None) for i, n in enumerate(names)]
+        assert rows.where(rules["bad_value"]).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_quote_that_never_ends_rejects_the_feed(spark, tmp_path):
+    # Deliberately corrupted for the test: the second name is never closed.
+    f = _write(tmp_path / "l.csv", 'ledger_account;start_date;ledger_account_name\n1;2008-01-01;a\n2;2008-01-01;"b\n3;2008-01-01;c\n')
+    rows, rules = read_feed_csv(spark, f, schemas.FEEDS[schemas.LEDGER])
+    with pytest.raises(FeedRejected):
+        require_valid(rows, schemas.FEEDS[schemas.LEDGER], rules)

@@ -48,17 +48,19 @@ def test_balance_window_is_partitioned_by_account(spark, small_dir):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_balance_chain_shuffles_its_day_rows_once(spark, small_dir):
+def test_balance_chain_shuffles_events_and_spells_out_days_last(spark, small_dir):
     f = FeedTables(spark, small_dir)
     accounts, rates = f.accounts(), f.rates()
     turnover = marts.account_turnover(f.postings(), accounts, rates, schemas.RANGE_START, schemas.RANGE_END)
     previous = marts.opening_balances(f.balances(), accounts, rates, schemas.OPENING_DAY)
-    text = _formatted(marts.roll_balances(accounts, turnover, previous, schemas.RANGE_START, schemas.RANGE_END))
-    # The window that picks up each day's turnover and the running sum per
-    # (account, run) both use the one account-partitioned exchange.
-    assert re.search(r"windowspecdefinition\(account_rk#\d+L, run_start", text)
-    assert not re.search(r"hashpartitioning\(account_rk#\d+L, run_start", text)
-    assert "SinglePartition" not in text
+    plan = _plan(marts.roll_balances(accounts, turnover, previous, schemas.RANGE_START, schemas.RANGE_END))
+    # From the top: days are generated after the last exchange, which moves intervals by week.
+    generate, exchange, window = (plan.index(op) for op in ("Generate explode(sequence(greatest", "Exchange hashpartitioning(_week",
+                                                            "Window"))
+    assert generate < exchange < window
+    # All windows of the chain share one exchange of events by account.
+    assert not re.search(r"hashpartitioning\(account_rk#\d+L, _run", plan)
+    assert "SinglePartition" not in plan
 
 
 def test_top_k_keeps_only_k_rows_per_partition_before_the_shuffle(spark, small_dir):
