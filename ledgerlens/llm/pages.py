@@ -10,7 +10,7 @@ separates the article from the rest.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -45,6 +45,10 @@ BOILERPLATE_NAMES = frozenset(
     "subscribe tags teaser toolbar topbar widget widgets".split())
 # Article, main or long text inside an element with a boilerplate name outweigh the name.
 NAME_EVIDENCE = {True: 2.0, False: -5.0}
+# Elements with these names often hold long text that is not the article; there length counts for little.
+WORDY_NAMES = frozenset("ad ads advert advertisement advertising adverts comment comments consent cookie cookies disqus gdpr "
+                        "notice promo promoted promotion replies reply sidebar sponsor sponsored".split())
+WORDY_SHARE = 0.1
 # Names that tell how a page is laid out or filed, not what an element holds.
 MODIFIER = re.compile(r"(?i)(?:has|with|without|no|category|tag|layout)[-_].*|.*[-_](?:layout|wrapper)")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -65,6 +69,11 @@ class Element:
     evidence: float
     unseen: bool
     in_article: bool
+    length_counts: float = 1.0
+    form: Element | None = None  # the nearest form around or at the element
+    # Of a form: characters in it, and whether it holds an article.
+    held: int = 0
+    holds_article: bool = False
 
 
 @dataclass(slots=True)
@@ -83,6 +92,7 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.text: list[str] = []
         self.links = self.linked = 0
+        self.open_tags = Counter()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -91,17 +101,25 @@ class BlockReader(HTMLParser):
             while element.parent and element.tag not in BLOCKS:
                 element = element.parent
             self.blocks.append(Block(text, element, self.linked))
+            form = element.form
+            while form:
+                form.held += len(text)
+                form = form.parent.form
         self.text, self.linked = [], 0
 
     def leave(self, tags: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> None:
         """Close the nearest open element of these kinds, with all that it holds."""
-        element = self.open
+        if not any(self.open_tags[t] for t in tags):
+            return
+        element, passed = self.open, []
         while element.parent and element.tag not in tags:
             if element.tag in within:
                 return
+            passed.append(element.tag)
             element = element.parent
         if element.parent:
             self.open = element.parent
+            self.open_tags.subtract([*passed, element.tag])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -118,7 +136,13 @@ class BlockReader(HTMLParser):
         evidence = TAG_EVIDENCE.get(tag, 0.0)
         if tag == "header" and up.in_article:
             evidence = 0.0
-        unseen, around = up.unseen or tag in UNSEEN, up.evidence
+        unseen, around, length_counts = up.unseen or tag in UNSEEN, up.evidence, up.length_counts
+        if tag in ("article", "main"):
+            length_counts = 1.0
+            form = up.form
+            while form:
+                form.holds_article = True
+                form = form.parent.form
         for name, value in attrs:
             if name in ("class", "id", "role") and value and tag not in ("html", "body") and not (
                     name == "id" and tag in HEADINGS):
@@ -127,13 +151,18 @@ class BlockReader(HTMLParser):
                     # An advertisement inside an article gains nothing from the article.
                     evidence += NAME_EVIDENCE[False]
                     around = min(around, 0.0)
+                    if names & WORDY_NAMES:
+                        length_counts = WORDY_SHARE
                 elif names & CONTENT_NAMES:
                     evidence += NAME_EVIDENCE[True]
             elif name == "hidden" or name == "aria-hidden" and value == "true" or (
                     name == "style" and "display:none" in (value or "").replace(" ", "").lower()):
                 unseen = True
         self.open = Element(tag, up, up.depth + 1, around + evidence, unseen,
-                            up.in_article or tag in ("article", "main"))
+                            up.in_article or tag in ("article", "main"), length_counts, up.form)
+        self.open_tags[tag] += 1
+        if tag == "form":
+            self.open.form = self.open
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -160,9 +189,16 @@ def tree_distance(a: Element, b: Element) -> int:
     return steps
 
 
-def evidence(block: Block) -> float:
-    words = min(block.text.count(" ") + 1, MOST_WORDS)
-    return block.element.evidence + WORD_EVIDENCE * words + LINK_EVIDENCE * min(1.0, block.linked / len(block.text))
+def evidence(block: Block, page_length: int) -> float:
+    """A block's evidence; a form around the article or around most of the page's text costs nothing."""
+    words = min(block.text.count(" ") + 1, MOST_WORDS) * block.element.length_counts
+    score = block.element.evidence + WORD_EVIDENCE * words + LINK_EVIDENCE * min(1.0, block.linked / len(block.text))
+    form = block.element.form
+    while form:
+        if form.holds_article or 2 * form.held > page_length:
+            score -= TAG_EVIDENCE["form"]
+        form = form.parent.form
+    return score
 
 
 def minimum_cut(scores: list[float], links: list[tuple[int, int, float]]) -> list[bool]:
@@ -220,7 +256,8 @@ def main_text(html: str | None) -> str:
     reader.close()
     reader.end_block()
     blocks = reader.blocks
-    scores = [evidence(b) for b in blocks]
+    page_length = sum(len(b.text) for b in blocks)
+    scores = [evidence(b, page_length) for b in blocks]
     links, last_under = [], {}
     for i, block in enumerate(blocks):
         near = {i - 1} if i else set()

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import bpe, language, licences, packing, pages, privacy, simhash
@@ -128,6 +129,29 @@ def test_revealing_words_go_wherever_they_stand(spark):
     assert clean[10] == " greets us" and clean[11] == others[1]
 
 
+def test_words_of_clean_documents_stay(spark):
+    # Made-up: one document repeats an address in many surroundings; its words also stand in documents without it.
+    one = " ".join(f"eshend {w * 3} me@a.example {w * 5}" for w in "abcdefghijklmnop")
+    texts = [one, one, *[f"{w} eshend tells" for w in "abcdefghij"], *["she tells"] * 200]
+    # And an address in five documents, beside a word that mostly stands without it.
+    texts += [f"{w * 9} common it@b.example {w * 7}" for w in "abcde"] + [f"common {w}" for w in "abcdefghij"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("spots", F.lit(7))
+    clean = {r.doc_id: r for r in privacy.sanitise(docs).collect()}
+    assert [clean[i].text for i in range(len(texts))] == [t.replace("me@a.example", "[EMAIL]").replace("it@b.example", "[EMAIL]") for t in texts]
+    assert clean[0].spots == 7
+
+
+def test_long_texts_are_searched_whole(spark):
+    # Made-up addresses and numbers; the time must not grow with the square of their number.
+    text = "".join(f"name{i}@mail.example and +49 30 {1000000 + i}\n" for i in range(8000)) + "1 " * 3000 + "x@y.example"
+    docs = spark.createDataFrame([(1, text), (2, text[:5000])], "doc_id long, text string")
+    rows = {r.id: r for r in privacy.personal_data(docs).collect()}
+    assert rows[1].n_email == 8001 and rows[1].n_phone == 8000
+    assert rows[1].base == identifier_spans(text) and rows[2].base == identifier_spans(text[:5000])
+    clean = privacy.sanitise(docs).where("doc_id = 1").first().text
+    assert clean == "[EMAIL] and [PHONE]\n" * 8000 + "1 " * 3000 + "[EMAIL]"
+
+
 def test_language_field_separates_and_follows_switches():
     # Made-up sentences.
     english = "the house and the garden are in the old town with this other thing\nthat was then the winter"
@@ -166,6 +190,26 @@ def test_names_do_not_decide_alone():
     assert pages.main_text(page) == f"Search\n{text}"
 
 
+def test_long_comments_and_adverts_go_and_page_wide_forms_stay():
+    text = ("The river rose by a metre in the night, and the lower fields stood under water until noon. " * 3).strip()
+    other = " ".join(["I read this twice and it reminds me of the floods that we had when I was young."] * 9)
+    article = f"<article><h1>Flood</h1><p>{text}</p></article>"
+    for name in ("id='comments'", "class='sidebar'", "id='cookie-notice'", "class='ad'"):
+        assert pages.main_text(f"<body>{article}<div {name}><p>{other}</p></div></body>") == f"Flood\n{text}", name
+        assert pages.main_text(f"<article><h1>Flood</h1><p>{text}</p><div {name}><p>{other}</p></div></article>") == f"Flood\n{text}", name
+    menu = "<nav><a href=a>One</a></nav><form class='search'><label>Find</label></form>"
+    assert pages.main_text(f"<form id='aspnetForm'>{menu}{article}</form>") == f"Flood\n{text}"
+    assert pages.main_text(f"<form id='aspnetForm'>{menu}<div><p>{text}</p></div></form>") == text
+
+
+def test_pages_table_keeps_every_row(spark):
+    rows = [(1, "u", None, 0), (2, None, "", 0), (3, "v", "<p>Hi", 0), (3, "v", "<p>Hi", 0), (4, "w", "<b>" * 8000 + "x</i>" * 8000, 0)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    found = sorted(((r.id, r.url, r.text[:2]) for r in pages.extract_pages(table).collect()), key=repr)
+    assert found == [(1, "u", ""), (2, None, ""), (3, "v", "Hi"), (3, "v", "Hi"), (4, "w", "xx")]
+    assert pages.extract_pages(table.limit(0)).count() == 0
+
+
 def test_minimum_cut_equals_search():
     draw = random.Random(5)
     for _ in range(200):
