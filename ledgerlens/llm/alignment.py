@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.bpe import byte_letters, text_blocks
+from ledgerlens.llm.bpe import WordIds, byte_letters, split_words, text_blocks
 from ledgerlens.llm.storage import materialize, read_table
 
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_000_000
 # A pair of ids as one number; both vocabularies have fewer ids than this.
 PAIR = 1 << 17
 
@@ -52,7 +52,11 @@ class Side:
             tokenizer.encode_special_tokens = True
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self.encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            # Words are encoded independently of each other, so each frequent one is encoded once.
+            word_ids = WordIds(lambda words: [np.array(e.ids, dtype="<u4").tobytes() for e in
+                                              tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+            self.encode = lambda texts: [np.frombuffer(ids, dtype="<u4").tolist()
+                                         for ids in word_ids.encode([split_words(t) for t in texts])]
             self.prefix = " "
             byte_of = {letter: b for b, letter in enumerate(byte_letters())}
             tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]

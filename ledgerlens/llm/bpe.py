@@ -168,13 +168,18 @@ def word_patterns() -> tuple[regex.Pattern, re.Pattern]:
     return regex.compile(any_text), re.compile(plain_text)
 
 
+def split_words(text: str) -> list[str]:
+    """The words that byte-level vocabularies with leading spaces encode one by one."""
+    any_text, plain_text = word_patterns()
+    return (any_text if RARE_PLANES.search(text) else plain_text).findall(text)
+
+
 class ByteLevelEncoder:
     """Ids of whole texts under a byte-level vocabulary with leading spaces."""
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.vocabulary.special)) + ")")
-        self.any_text, self.plain_text = word_patterns()
         self.word_ids = WordIds(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -182,13 +187,10 @@ class ByteLevelEncoder:
         ids = self.vocabulary.encode_words([b"" if w in special else w.encode() for w in words])
         return [special[w].to_bytes(4, "little") if w in special else x for w, x in zip(words, ids)]
 
-    def _words(self, text: str) -> list[str]:
-        return (self.any_text if RARE_PLANES.search(text) else self.plain_text).findall(text)
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, little-endian unsigned 32-bit; the name of a special token becomes that token."""
         return self.word_ids.encode([
-            [w for i, part in enumerate(self.specials.split(t or "")) for w in ([part] if i % 2 else self._words(part))]
+            [w for i, part in enumerate(self.specials.split(t or "")) for w in ([part] if i % 2 else split_words(part))]
             for t in texts])
 
 
