@@ -52,8 +52,6 @@ def _with(*parts: str) -> str:
     return "WITH " + ",".join(p.strip("\n") for p in parts)
 
 
-_REPORT = "report AS (SELECT * FROM f101_20180201 UNION ALL SELECT * FROM f101_20180301 UNION ALL SELECT * FROM f101_20180401)"
-
 ACCOUNT_TURNOVER_RANGE_SQL = _with(_DIMS, _turnover()) + " SELECT * FROM tov"
 ACCOUNT_TURNOVER_DAY_SQL = _with(_DIMS, _turnover()) + " SELECT * FROM tov WHERE on_date = DATE '2018-01-31'"
 
