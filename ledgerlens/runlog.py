@@ -33,22 +33,30 @@ class RunLog:
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
 
-    def _event(self, run: Run, status: str, end_time, rows, error) -> None:
-        row = (run.log_id, run.start_time, end_time, run.table_name, status, rows, error)
-        self.wh.append(RUN_LOG, small_frame(self.wh.spark, [row], RUN_LOG_SCHEMA))
+    def _events(self, runs: list[Run], status: str, end_time=None, error=None) -> None:
+        rows = [(run.log_id, run.start_time, end_time, run.table_name, status,
+                 None if status == "started" else int(run.rows_loaded), error) for run in runs]
+        self.wh.append(RUN_LOG, small_frame(self.wh.spark, rows, RUN_LOG_SCHEMA))
 
     @contextmanager
     def run(self, table_name: str):
         """Log one run around a block; the block sets ``run.rows_loaded``."""
-        run = Run(uuid.uuid4().hex, table_name, _now())
-        self._event(run, "started", None, None, None)
-        try:
+        with self.run_together(table_name, 1) as (run,):
             yield run
+
+    @contextmanager
+    def run_together(self, table_name: str, count: int):
+        """Log several runs that one block does together, such as the closes of some days."""
+        runs = [Run(uuid.uuid4().hex, table_name, _now()) for _ in range(count)]
+        self._events(runs, "started")
+        try:
+            yield runs
         except Exception as exc:
-            message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            self._event(run, "error", _now(), 0, message)
+            for run in runs:
+                run.rows_loaded = 0
+            self._events(runs, "error", _now(), "".join(traceback.format_exception_only(type(exc), exc)).strip())
             raise
-        self._event(run, "success", _now(), int(run.rows_loaded), None)
+        self._events(runs, "success", _now())
 
     def runs(self) -> DataFrame:
         """One row per run, in the run log's columns."""

@@ -52,6 +52,7 @@ BALANCE_CHANGES = "dm.dm_account_balance_changes"
 F101_CHANGES = "dm.dm_f101_round_changes"
 TURNOVER_KNOWN = "dm.dm_account_turnover_known_f"
 BALANCE_INTERVALS = "dm.dm_account_balance_intervals_f"
+DAY_CLOSES = "dm.dm_day_closes_f"
 
 
 def _struct(*fields: tuple[str, T.DataType, bool]) -> T.StructType:
@@ -99,6 +100,10 @@ BALANCE_INTERVALS_SCHEMA = _struct(
     ("account_rk", L, False), ("from_date", D, False), ("to_date", D, False), ("balance_out", MONEY, True),
     ("balance_out_rub", MONEY, True),
 )
+# Balances per side letter as they stood when the day was closed.
+DAY_CLOSES_SCHEMA = _struct(
+    ("on_date", D, False), ("characteristic", S, True), ("accounts", L, False), ("first_close_rub", WIDE, True),
+)
 F101_MEASURES = tuple(
     f"{m}_{c}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in ("rub", "val", "total")
 )
@@ -230,6 +235,7 @@ MART_SCHEMAS = {
     MART_CHANGES: MART_CHANGES_SCHEMA,
     TURNOVER_KNOWN: TURNOVER_KNOWN_SCHEMA,
     BALANCE_INTERVALS: BALANCE_INTERVALS_SCHEMA,
+    DAY_CLOSES: DAY_CLOSES_SCHEMA,
 }
 MART_PARTITIONS = {
     TURNOVER: ("on_date",),
@@ -239,6 +245,7 @@ MART_PARTITIONS = {
     BALANCE_CHANGES: ("change_id",),
     F101_CHANGES: ("change_id",),
     TURNOVER_KNOWN: ("on_date",),
+    DAY_CLOSES: ("on_date",),
 }
 
 FEED_BY_NAME: dict[str, FeedSpec] = {spec.feed: spec for spec in FEEDS.values()}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import example
 from ledgerlens import schemas
 from ledgerlens.operators.changes import apply_changes, changed_rows
-from ledgerlens.plans import incremental, loads, marts, restate
+from ledgerlens.plans import closing, incremental, loads, marts, restate
 from ledgerlens.runlog import RunLog
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.warehouse import Warehouse
@@ -148,3 +148,29 @@ def test_balance_stream_that_stops_goes_on(spark, monkeypatch, stop_in):
     marts.backfill(full, RunLog(full), example.Inputs(
         spark, accounts=accounts(spark), postings=example.postings(spark).unionByName(example.postings(spark, LATE))), JAN1, END, OPEN)
     assert both(wh) == both(full)
+
+
+def test_days_closed_one_by_one_together_or_after_a_stop_are_equal(spark, monkeypatch):
+    first, last = D(2018, 1, 13), D(2018, 1, 18)  # account 3 is not valid on the 16th and 17th
+    lines = spark.createDataFrame(
+        [(day, 1, 3, Decimal(n), Decimal(2 * n), delivered) for n, (day, delivered) in enumerate([
+            (first, D(2018, 1, 14)), (first, D(2018, 1, 16)), (D(2018, 1, 14), D(2018, 1, 19)), (D(2018, 1, 15), D(2018, 1, 15)),
+            (last, D(2018, 1, 19)), (D(2018, 1, 14), D(2018, 1, 17))], 1)], schemas.FEEDS[schemas.POSTINGS].feed_schema)
+
+    def closes(together, stop=False):
+        wh = Warehouse.fresh(spark, "closes")
+        wh.overwrite(schemas.ACCOUNTS, accounts(spark))
+        wh.overwrite(schemas.RATES, example.rates(spark))
+        wh.overwrite(schemas.BALANCES, example.balances(spark).withColumn("on_date", F.lit(D(2018, 1, 12))))
+        if stop:
+            with monkeypatch.context() as patch:
+                patch.setattr(closing, "balances_by_side", lambda *a: 1 / 0)  # postings and marts are stored, the close is not
+                with pytest.raises(ZeroDivisionError):
+                    closing.close_days(wh, RunLog(wh), lines, first, last, 2)
+            closing.close_days(wh, RunLog(wh), lines, first, D(2018, 1, 15), 2)
+        closing.close_days(wh, RunLog(wh), lines, first, last, together)
+        done = RunLog(wh).runs().where(F.col("table_name") == schemas.DAY_CLOSES).groupBy("status").count().collect()
+        assert dict(done) == ({"success": 6, "error": 2} if stop else {"success": 6})
+        return sorted(map(tuple, wh.read(schemas.DAY_CLOSES).collect())), both(wh)
+
+    assert closes(1) == closes(6) == closes(2, stop=True)

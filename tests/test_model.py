@@ -11,7 +11,7 @@ import pytest
 import example
 from ledgerlens import schemas
 from ledgerlens.operators.temporal import OverlappingVersionsError
-from ledgerlens.plans import analytics, controls, history, marts, report
+from ledgerlens.plans import analytics, closing, controls, history, marts, report
 from ledgerlens.runlog import RunLog
 from ledgerlens.sources.warehouse import Warehouse
 from model import CENT8, Bank
@@ -248,3 +248,23 @@ def test_statements_end_with_the_balance_of_the_day(spark, small_dir, bank):
                 sign = {"А": 1, "П": -1}.get(version["char_type"], 0)
                 balance += sign * (-amount if credit else amount)
             assert r.balance_after == (balance if version else None)
+
+
+def test_daily_closes_equal_the_model_of_each_morning(spark, small_dir, bank):
+    rows = closing.daily_close(spark, small_dir).collect()
+    assert len({r.on_date for r in rows}) == 90
+
+    def sums(books, day):
+        totals = {}
+        for (on_date, account), (_, roubles) in books.balances.items():
+            if on_date == day:
+                side = books.version(account, day)["char_type"]
+                number, total = totals.get(side, (0, Decimal(0)))
+                totals[side] = number + 1, total + roubles
+        return totals
+
+    for day in (JAN1, dt.date(2018, 1, 13), dt.date(2018, 2, 1), END):
+        morning = Bank(small_dir, OPEN, day, lambda p: p["feed_date"] <= day + dt.timedelta(days=1))
+        final = sums(bank, day)
+        assert {r.characteristic: (r.accounts, r.first_close_rub, r.final_rub) for r in rows if r.on_date == day} == {
+            side: (*closed, final[side][1]) for side, closed in sums(morning, day).items()}
