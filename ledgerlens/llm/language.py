@@ -208,19 +208,27 @@ def labelled_sample(docs: DataFrame, per_language: int = 150) -> list[tuple[str,
     return [(r.text, r.lang) for r in rows if r.text is not None and r.lang is not None]
 
 
+def learn(docs: DataFrame) -> LanguageModel:
+    """A model trained on a bounded labelled sample of ``docs``; without labels it knows no language."""
+    model = train(labelled_sample(docs))
+    return model if model.languages else LanguageModel([UNDETERMINED], np.zeros((1 << FEATURE_BITS, 1)), np.zeros((1, 1)))
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for every document, learned from a bounded labelled sample of ``docs``."""
-    model = train(labelled_sample(docs))
-    if not model.languages:
-        model = LanguageModel([UNDETERMINED], np.zeros((1 << FEATURE_BITS, 1)), np.zeros((1, 1)))
-    return predict(docs, model).select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"),
-                                       "lang_pred", "score")
+    return predict(docs, learn(docs)).select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"),
+                                             "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; texts that are null or without letters go."""
-    rejected = identify_languages(docs).where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
-    return docs.join(materialize(rejected, "texts-without-language"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose text has a language; texts that are null or without letters go.
+
+    The text alone decides, so rows are matched by its hash and not by their ids, which may repeat.
+    """
+    text_key = F.xxhash64("text")
+    rejected = predict(docs.withColumn("_key", text_key), learn(docs), id_col="_key").where(
+        F.col("lang_pred") == UNDETERMINED).select(F.col("id").alias("_rejected")).distinct()
+    return docs.join(materialize(rejected, "texts-without-language"), text_key == F.col("_rejected"), "left_anti")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

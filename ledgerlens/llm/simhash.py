@@ -8,13 +8,14 @@ the number of differing bits, so it prunes safely.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.storage import materialize, read_table
@@ -45,16 +46,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id, fingerprint`` (long) for every row of ``docs``."""
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """``id``, the columns named in ``keep`` and ``fingerprint`` (long) for every row of ``docs``."""
+    rows = docs.select(F.col(text_col).alias("_text"), F.col(id_col).cast("long").alias("id"), *keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], names=["id", "fingerprint"])
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(0)]
+            yield pa.record_batch([*batch.columns[1:], pa.array(found, pa.int64())], names=["id", *keep, "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, fingerprint long")
+    return rows.mapInArrow(run, T.StructType(rows.schema.fields[1:]).add("fingerprint", T.LongType()))
 
 
 def segment_counts(fp: Column, half: int) -> Column:
@@ -88,35 +90,48 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
-                          max_bits: int = MAX_BITS) -> DataFrame:
-    """``id, fingerprint, component`` for every row of ``docs``.
+                          max_bits: int = MAX_BITS, keep: Sequence[str] = ()) -> DataFrame:
+    """``id``, the columns named in ``keep`` and ``fingerprint, component, group`` for every row of ``docs``.
 
     ``component`` is the smallest id reachable over fingerprints that differ
     in at most ``max_bits`` bits.  Rows with equal fingerprints, such as exact
     copies and all texts without words, are folded into one before the search,
     so a large group of copies costs one row.  A null id is kept and gets the
-    component of its fingerprint (null if no other row shares it).  Needs
-    ``id_col`` and ``text_col`` only; other columns are ignored.
+    component of its group (null if no row there has an id).  ``group``, one of
+    the group's fingerprints, also tells such groups apart.  Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle_words, keep), "fingerprints")
     once = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
     groups = connected_components(close_pairs(once, max_bits)).withColumnRenamed("node", "fingerprint")
     joined = once.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
-    members = materialize(joined.join(lowest, "component").select("fingerprint", "smallest"), "fingerprint-groups")
+    members = materialize(joined.join(lowest, "component").select(
+        "fingerprint", "smallest", F.col("component").alias("group")), "fingerprint-groups")
     return (prints.join(members, "fingerprint")
-            .select("id", "fingerprint", F.col("smallest").alias("component")))
+            .select("id", *keep, "fingerprint", F.col("smallest").alias("component"), "group"))
 
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                       max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: each group keeps its smallest id.
+    """The rows of ``docs`` without near duplicates: exactly one row of each group stays.
 
-    Rows that repeat an id stay or go together; rows with a null id stay.
+    It is the one with the smallest id; null ids come last, and texts that share
+    an id are told apart by their hash.  Of rows that repeat both id and text,
+    any one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    others = materialize(groups.where("id > component").select(F.col("id").alias(id_col)), "later-copies")
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    text_key = F.xxhash64(text_col)
+    groups = near_duplicate_groups(docs.withColumn("_key", text_key), id_col, text_col, shingle_words, max_bits, ["_key"])
+    place = F.struct(F.col("id").isNull().alias("unnamed"), F.coalesce("id", F.lit(0)).alias("id"), "_key")
+    rows = groups.groupBy("group", F.col("id").alias("_id"), "_key", place.alias("_place")).agg(F.count("*").alias("_rows"))
+    first = groups.groupBy("group").agg(F.min(place).alias("_lowest"))
+    stays = F.col("_place") == F.col("_lowest")
+    # Rows that go, and those that stay only once.
+    copies = materialize(rows.join(first, "group").where(~stays | (F.col("_rows") > 1)).select(
+        "_id", "_key", stays.alias("_stays")), "later-copies")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (text_key == F.col("_key"))
+    repeated = docs.join(copies.where("_stays"), same, "left_semi").withColumn("_key", text_key)
+    return docs.join(copies, same, "left_anti").unionByName(
+        repeated.dropDuplicates([id_col, "_key"]).select(docs.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
