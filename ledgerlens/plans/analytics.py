@@ -8,8 +8,9 @@ functions feed them with marts computed lazily from a folder of feeds
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
@@ -29,28 +30,40 @@ class MartFrames:
 
     The first use of the account versions fails if any of them overlap,
     because such versions would double the sums.
+
+    With ``account_rk``, the marts hold that account only, and the scan of the
+    postings already leaves out those of other accounts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: dt.date = schemas.RANGE_START,
-                 end: dt.date = schemas.RANGE_END, opening_day: dt.date = schemas.OPENING_DAY):
+                 end: dt.date = schemas.RANGE_END, opening_day: dt.date = schemas.OPENING_DAY,
+                 account_rk: int | None = None):
         self.feeds = FeedTables(spark, folder)
         self.start, self.end, self.opening_day = start, end, opening_day
+        self.account_rk = account_rk
         self._checked = False
 
+    def _mine(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows that name the chosen account in any of ``keys``; all rows if none was chosen."""
+        if self.account_rk is None:
+            return rows
+        return rows.where(reduce(Column.__or__, (F.col(key) == F.lit(self.account_rk) for key in keys)))
+
     def accounts(self) -> DataFrame:
         accounts = self.feeds.accounts()
         if not self._checked:
             require_no_overlaps(accounts)
             self._checked = True
-        return accounts
+        return self._mine(accounts, "account_rk")
 
     def turnover(self) -> DataFrame:
-        f = self.feeds
-        return marts.account_turnover(f.postings(), self.accounts(), f.rates(), self.start, self.end)
+        postings = self._mine(self.feeds.postings(), "credit_account_rk", "debet_account_rk")
+        rows = marts.account_turnover(postings, self.accounts(), self.feeds.rates(), self.start, self.end)
+        return self._mine(rows, "account_rk")
 
     def opening(self) -> DataFrame:
-        f = self.feeds
-        return marts.opening_balances(f.balances(), self.accounts(), f.rates(), self.opening_day)
+        balances = self._mine(self.feeds.balances(), "account_rk")
+        return marts.opening_balances(balances, self.accounts(), self.feeds.rates(), self.opening_day)
 
     def balances(self) -> DataFrame:
         """Opening rows plus the rolled daily balances."""
@@ -91,14 +104,11 @@ def daily_ledger_turnover(turnover: DataFrame, accounts: DataFrame) -> DataFrame
                  money_sum("credit_amount_rub").alias("turn_cre")))
 
 
-def account_statement(balances: DataFrame, turnover: DataFrame, account_rk: int,
-                      lo: dt.date, hi: dt.date) -> DataFrame:
-    """Day-by-day statement of one account: opening, debit, credit, closing."""
-    mine = balances.where(F.col("account_rk") == F.lit(account_rk))
-    days = mine.where(F.col("on_date").between(date_lit(lo), date_lit(hi)))
-    prev = mine.select(F.date_add("on_date", 1).alias("on_date"), F.col("balance_out").alias("opening"))
-    moves = turnover.where(F.col("account_rk") == F.lit(account_rk)).select(
-        "on_date", F.col("debet_amount").alias("debit"), F.col("credit_amount").alias("credit"))
+def account_statement(balances: DataFrame, turnover: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Day-by-day statement from the mart rows of one account: opening, debit, credit, closing."""
+    days = balances.where(F.col("on_date").between(date_lit(lo), date_lit(hi)))
+    prev = balances.select(F.date_add("on_date", 1).alias("on_date"), F.col("balance_out").alias("opening"))
+    moves = turnover.select("on_date", F.col("debet_amount").alias("debit"), F.col("credit_amount").alias("credit"))
     return (days.join(prev, "on_date", "left").join(moves, "on_date", "left")
             .select("on_date", F.col("opening").cast(MONEY).alias("opening"),
                     F.coalesce("debit", zero()).alias("debit"), F.coalesce("credit", zero()).alias("credit"),
@@ -145,22 +155,24 @@ def negative_balances(balances: DataFrame, accounts: DataFrame, day: dt.date) ->
 def ledger_flow_matrix(postings: DataFrame, accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Monthly postings between each pair of debit and credit ledger accounts.
 
-    Postings are first combined per (day, debit account, credit account), so
-    the account joins see one row per distinct pair and day instead of one
-    per posting, and hot accounts are reduced before any shuffle.
+    Postings are combined per (day, debit account, credit account), and again
+    per credit ledger account before they meet the debit accounts.  A debit
+    account that takes part in a large share of all postings then has one row
+    per day and credit ledger account left, so its join needs no large task.
     """
+    totals = [F.sum("postings").alias("postings"), F.sum("debit_total").alias("debit_total")]
     pairs = (postings.where(F.col("oper_date").between(date_lit(lo), date_lit(hi)))
              .groupBy(F.col("oper_date").alias("on_date"), "debet_account_rk", "credit_account_rk")
              .agg(F.count(F.lit(1)).alias("postings"), F.sum("debet_amount").alias("debit_total")))
-    v = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", ledger_prefix().alias("ledger"))
-    deb = v.select(F.col("account_rk").alias("_d"), F.col("data_actual_date").alias("_ds"),
-                   F.col("data_actual_end_date").alias("_de"), F.col("ledger").alias("debit_ledger"))
-    cre = v.select(F.col("account_rk").alias("_c"), F.col("data_actual_date").alias("_cs"),
-                   F.col("data_actual_end_date").alias("_ce"), F.col("ledger").alias("credit_ledger"))
-    joined = (pairs
-              .join(deb, (F.col("debet_account_rk") == F.col("_d")) & F.col("on_date").between(F.col("_ds"), F.col("_de")), "left")
-              .join(cre, (F.col("credit_account_rk") == F.col("_c")) & F.col("on_date").between(F.col("_cs"), F.col("_ce")), "left"))
-    return (joined.groupBy(month_start("on_date").alias("month"), "debit_ledger", "credit_ledger")
+
+    def with_ledger(rows: DataFrame, key: str) -> DataFrame:
+        versions = accounts.withColumn("ledger", ledger_prefix()).withColumnRenamed("account_rk", key)
+        return join_version_on_day(rows, versions, key, "on_date", ["ledger"])
+
+    credited = (with_ledger(pairs, "credit_account_rk")
+                .groupBy("on_date", "debet_account_rk", F.col("ledger").alias("credit_ledger")).agg(*totals))
+    return (with_ledger(credited, "debet_account_rk")
+            .groupBy(month_start("on_date").alias("month"), F.col("ledger").alias("debit_ledger"), "credit_ledger")
             .agg(F.sum("postings").cast("long").alias("postings"),
                  F.coalesce(F.sum("debit_total").cast(WIDE), zero(WIDE)).alias("debit_total")))
 
@@ -190,26 +202,31 @@ def heavy_accounts(postings: DataFrame, lo: dt.date, hi: dt.date, share: float =
     """Per month, the accounts on at least ``share`` of all posting legs, with their share.
 
     Leg counts are combined per input partition before the shuffle, so the
-    exchange carries one row per (month, account) and partition.
+    exchange carries one row per (month, account) and partition.  The monthly
+    totals are summed from the same counts.
     """
     legs = all_legs(postings.where(F.col("oper_date").between(date_lit(lo), date_lit(hi)))) \
         .select(month_start("oper_date").alias("month"), "account_rk")
     per_account = legs.groupBy("month", "account_rk").agg(F.count(F.lit(1)).alias("legs"))
-    per_month = legs.groupBy("month").agg(F.count(F.lit(1)).alias("total"))
+    per_month = per_account.groupBy("month").agg(F.sum("legs").alias("total"))
     return (per_account.join(per_month, "month")
             .where(F.col("legs") >= F.lit(share) * F.col("total"))
             .select("month", "account_rk", (F.col("legs") / F.col("total")).alias("leg_share")))
 
 
 def accounts_active(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    """Accounts with a version touching ``[lo, hi]``: versions, and days covered by any of them."""
-    touching = versions_overlapping(accounts, lo, hi)
-    days = touching.select("account_rk", F.explode(F.sequence(
-        F.greatest("data_actual_date", date_lit(lo)), F.least("data_actual_end_date", date_lit(hi)))).alias("d"))
-    covered = days.groupBy("account_rk").agg(F.countDistinct("d").cast("int").alias("valid_days"))
-    counts = touching.groupBy("account_rk").agg(F.count(F.lit(1)).alias("versions"))
-    return counts.join(covered, "account_rk", "left").select(
-        "account_rk", "versions", F.coalesce("valid_days", F.lit(0)).cast("int").alias("valid_days"))
+    """Accounts with a version touching ``[lo, hi]``: versions, and days covered by any of them.
+
+    Each version adds the days after the latest end of the versions that began
+    before it, so no day is spelled out or counted twice.
+    """
+    since, until = F.greatest("data_actual_date", date_lit(lo)), F.least("data_actual_end_date", date_lit(hi))
+    touching = versions_overlapping(accounts, lo, hi).select("account_rk", since.alias("since"), until.alias("until"))
+    earlier = Window.partitionBy("account_rk").orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("until").over(earlier), date_lit(lo - dt.timedelta(days=1)))
+    new_days = F.greatest(F.date_diff("until", F.greatest(F.date_sub("since", 1), covered)), F.lit(0))
+    return (touching.select("account_rk", new_days.alias("days")).groupBy("account_rk")
+            .agg(F.count(F.lit(1)).alias("versions"), F.sum("days").cast("int").alias("valid_days")))
 
 
 # ------------------------------------------------------------------ queries
@@ -224,8 +241,8 @@ def q_daily_ledger_turnover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_account_statement(spark: SparkSession, folder: str, account_rk: int = 24033) -> DataFrame:
-    m = MartFrames(spark, folder)
-    return account_statement(m.balances(), m.turnover(), account_rk, m.start, m.end)
+    m = MartFrames(spark, folder, account_rk=account_rk)
+    return account_statement(m.balances(), m.turnover(), m.start, m.end)
 
 
 def q_top_accounts_by_turnover(spark: SparkSession, folder: str) -> DataFrame:

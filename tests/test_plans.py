@@ -73,6 +73,11 @@ def test_point_lookup_pushes_the_key_to_the_scan(spark, small_dir):
     assert "EqualTo(account_rk,24017)" in text
 
 
+def test_statement_reads_only_postings_of_its_account(spark, small_dir):
+    text = _formatted(analytics.q_account_statement(spark, small_dir, 24033))
+    assert "Or(EqualTo(credit_account_rk,24033),EqualTo(debet_account_rk,24033))" in text
+
+
 def test_form_101_plan_has_no_product_joins(spark, small_dir):
     m = analytics.MartFrames(spark, small_dir, end=dt.date(2018, 1, 31))
     df = marts.f101_report(m.accounts(), m.feeds.ledger(), m.balances(), m.turnover(), dt.date(2018, 2, 1))
