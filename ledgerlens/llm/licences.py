@@ -60,6 +60,14 @@ CREATIVE_COMMONS_STATEMENTS = [
     "Licensed under CC {short} 4.0",
     "This work is licensed under a Creative Commons {name} 4.0 International License",
 ]
+# Names that short notes use instead of a licence's title.
+SHORT_NAMES = {"Apache-2.0": ["Apache 2.0"], "MIT": ["MIT"], "BSD-2-Clause": ["BSD 2-Clause"], "BSD-3-Clause": ["BSD 3-Clause"],
+               "ISC": ["ISC"], "MPL-2.0": ["MPL 2.0"], "CC0-1.0": ["CC0 1.0"], "Unlicense": ["Unlicense"],
+               "GPL-2.0": ["GPLv2", "GPL 2.0"], "GPL-3.0": ["GPLv3", "GPL 3.0"], "LGPL-2.1": ["LGPLv2.1", "LGPL 2.1"],
+               "LGPL-3.0": ["LGPLv3", "LGPL 3.0"], "AGPL-3.0": ["AGPLv3", "AGPL 3.0"],
+               **{f"CC-{short}-4.0": [f"CC {short} 4.0"] for short in CREATIVE_COMMONS}}
+SHORT_STATEMENTS = ["License: {name}", "Licensed under {name}", "Available under {name}"]
+IDENTIFIER_LINE = "SPDX-License-Identifier: {licence}"
 # Full texts, each named by its SPDX identifier.
 TEXTS = Path(__file__).with_name("licence_texts")
 # Licences without a text here are compared with their nearest relative's text under their own name:
@@ -70,6 +78,9 @@ RELATIVES = [("AGPL-3.0", "GPL-3.0", "gnu general public", "gnu affero general p
 WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)^(?:un)?(?:licen[sc]e|copying)(?:[.-].*)?$"
 LEAST_SIMILARITY = 0.7
+# A note of a few words names its licence in one or two of them, so hardly any may differ.
+FEW_WORDS = 8
+LEAST_SIMILARITY_OF_NOTES = 0.85
 # Share of a wording's own word pairs that a passage must have, in about their order, to be compared with it.
 LEAST_PAIRS = 0.2
 # Words inserted or left out, as a share of the wording, that still leave it one passage.
@@ -86,6 +97,9 @@ def known_wordings() -> list[tuple[str, str]]:
               for s in GNU_STATEMENTS),
             *((f"CC-{short}-4.0", s.format(short=short, name=name)) for short, name in CREATIVE_COMMONS.items()
               for s in CREATIVE_COMMONS_STATEMENTS),
+            *((licence, IDENTIFIER_LINE.format(licence=licence)) for licence in SHORT_NAMES),
+            *((licence, s.format(name=name)) for licence, names in SHORT_NAMES.items() for name in names
+              for s in SHORT_STATEMENTS),
             *texts.items(),
             *((licence, texts[relative].replace(its_name, name)) for licence, relative, its_name, name in RELATIVES)]
 
@@ -147,7 +161,8 @@ def find_passages(files: DataFrame, known: DataFrame) -> DataFrame:
                                        (F.col("last") + F.col("size")).alias("end")).distinct(), "licence-places")
     located = places.groupBy("text_key").agg(F.collect_list(F.struct("wording", "start", "end")).alias("places"))
     # One row per different text, however many files repeat it.
-    texts = (files.select(F.xxhash64(text).alias("text_key"), "text").join(located, "text_key")
+    different = files.select(F.xxhash64(text).alias("text_key"), "text").dropDuplicates(["text_key"])
+    texts = (different.join(located, "text_key")
              .select("text_key", "places", words(text).alias("words")))
     cut = F.transform("places", lambda p: F.struct(p["wording"].alias("wording"), F.array_join(
         F.slice("words", p["start"] + 1, p["end"] - p["start"]), " ").alias("passage")))
@@ -186,7 +201,8 @@ def match_statements(files: DataFrame) -> DataFrame:
                 .where(alike.between(ALIKE_IN_SIZE, 1 / ALIKE_IN_SIZE)).select("passage", "wording").distinct())
     similar = (compared.join(weights, "passage").join(patterns, ["wording", "word"])
                .groupBy("passage", "wording", "licence", "size")
-               .agg(F.sum(F.col("weight") * F.col("pattern")).alias("score")).where(F.col("score") >= LEAST_SIMILARITY))
+               .agg(F.sum(F.col("weight") * F.col("pattern")).alias("score"))
+               .where(F.col("score") >= F.when(F.col("size") <= FEW_WORDS, LEAST_SIMILARITY_OF_NOTES).otherwise(LEAST_SIMILARITY)))
     # round: sums in another order must not change which licence wins
     nearest = similar.groupBy("passage").agg(
         F.min(F.struct((-F.round("score", 9)).alias("distance"), "licence", "size")).alias("best"))

@@ -275,3 +275,16 @@ def test_licence_texts_and_wrapped_headers_are_recognised(spark):
              "none": "The software was released with its documentation. Ask for permission to drive: a license is needed."}
     rows = licences.scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
     assert {r.path: r.licence for r in rows} == {name: None if name == "none" else name for name in files}
+
+
+def test_short_licence_notes_are_recognised(spark):
+    # Made-up notes; the licence names are real.
+    notes = [("SPDX-License-Identifier: MIT", "MIT"), ("// SPDX-License-Identifier: GPL-3.0-or-later\nint main", "GPL-3.0"),
+             ("# SPDX-License-Identifier: CC-BY-4.0", "CC-BY-4.0"), ("# SPDX-License-Identifier: CC-BY-SA-4.0 *", "CC-BY-SA-4.0"),
+             ("Licensed under Apache 2.0", "Apache-2.0"), ("Some tool. License: GPLv3. Have fun", "GPL-3.0"),
+             ("The data are available under CC BY 4.0 from our office.", "CC-BY-4.0"), ("License: BSD 2-Clause", "BSD-2-Clause"),
+             ("SPDX-License-Identifier: Example-1.0", None), ("The rooms are available under the roof.", None),
+             ("A driving license with 2.0 points is available under certain terms", None), ("Licensed under seal", None)]
+    files = spark.createDataFrame([(str(n), text) for n, (text, _) in enumerate(notes)], "path string, text string")
+    found = {int(r.path): r.licence for r in licences.scan_licences(files).collect()}
+    assert [(text, found[n]) for n, (text, _) in enumerate(notes)] == notes
