@@ -9,6 +9,8 @@ more than a few rows into its top k; those are scored exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,41 +82,57 @@ class ImpactIndex:
         return self.ids[others][best], scores[best]
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    column = table.column("vector").combine_chunks()
-    return column.flatten().to_numpy().astype(np.int64).reshape(len(table), -1)
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("vector").flatten().to_numpy().astype(np.int64).reshape(len(batch), -1)
+
+
+def _index(parts: list[pa.RecordBatch]) -> ImpactIndex:
+    return ImpactIndex(np.concatenate([part.column("id").to_numpy() for part in parts]),
+                       np.concatenate([_matrix(part) for part in parts]))
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch cut where the block changes or its queries begin."""
+    marks = np.stack([batch.column(name).to_numpy() for name in ("width", "block", "asks")])
+    cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1), len(batch)]
+    return (batch.slice(start, end - start) for start, end in pairwise(cuts) if start < end)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = RESULTS) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` best rows of ``vectors`` for every row of ``queries``.
 
     Both have ``id, vector`` with integer vectors; only vectors of one length
-    meet.  Every query meets every index block, so the work is queries times
-    rows, in blocks of bounded size.  A repeated query id counts once.
+    meet.  Rows without an id or a vector take no part.  A repeated query id
+    counts once; every row of a repeated id is found by itself.
+
+    The vectors are shuffled once and each block's index is built once.  The
+    queries are sent to every block and follow its vectors in batches, so a task
+    holds one block and one batch of queries at a time.
     """
-    schema = "query_id long, id long, score long"
-    vectors = vectors.withColumn("width", F.size("vector"))
-    queries = queries.dropDuplicates(["id"]).withColumn("width", F.size("vector"))
-    blocks, query_blocks = (max(1, math.ceil(rows.count() / ROWS_PER_BLOCK)) for rows in (vectors, queries))
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return (rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)).cast("array<long>"))))
-
-    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = []
-        if len(queries) and len(rows):
-            index = ImpactIndex(rows.column("id").to_numpy(), _matrix(rows))
-            for query_id, query in zip(queries.column("id").to_pylist(), _matrix(queries)):
-                ids, scores = index.search(query_id, query, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, dtype=np.int64)] * 3
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
-
-    keys = ["width", "query_block", "block"]
-    best = (dealt(queries, "query_block", query_blocks, "block", blocks).groupBy(*keys)
-            .cogroup(dealt(vectors, "block", blocks, "query_block", query_blocks).groupBy(*keys))
-            .applyInArrow(search, schema))
+    vectors, queries = (rows.select("id", "vector").dropna().withColumn("width", F.size("vector")) for rows in (vectors, queries))
+    blocks = max(1, math.ceil(vectors.count() / ROWS_PER_BLOCK))
+    indexed = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("asks", F.lit(0))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
+    asking = queries.dropDuplicates(["id"]).withColumn("block", every_block).withColumn("asks", F.lit(1))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, parts, index = None, [], None
+        for run in (run for batch in batches for run in _runs(batch)):
+            here = run.column("width")[0].as_py(), run.column("block")[0].as_py()
+            if here != block:
+                block, parts, index = here, [], None
+            if not run.column("asks")[0].as_py():
+                parts.append(run)
+            elif parts:
+                index = index or _index(parts)
+                asked = run.column("id").to_pylist()
+                found = [index.search(query_id, query, k) for query_id, query in zip(asked, _matrix(run))]
+                ids, scores = (np.concatenate(column) for column in zip(*found))
+                yield pa.record_batch([pa.array(np.repeat(asked, [len(best) for best, _ in found]), pa.int64()),
+                                       pa.array(ids, pa.int64()), pa.array(scores, pa.int64())], names=["query_id", "id", "score"])
+
+    best = (indexed.unionByName(asking).repartition("width", "block").sortWithinPartitions("width", "block", "asks")
+            .mapInArrow(search, "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import lattice, sharding, topk
 
@@ -58,6 +59,21 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(rows.where("id < 3"), rows.where("id = 0")).count() == 2
 
 
+def test_top_k_over_many_blocks_with_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(topk, "ROWS_PER_BLOCK", 32)
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.integers(-50, 50, 5 if i % 3 else 8).tolist()) for i in range(300)]
+    rows += [(7, rows[7][1]), (8, rows[10][1]), (None, [1] * 5), (500, None)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>").withColumn("rank", F.lit("not ours"))
+    found = topk.top_k(table, table.where("id is null or id < 20 or id = 500"), 4).orderBy("query_id", "rank").collect()
+    known = [(i, v) for i, v in rows if i is not None and v is not None]
+    asked = {i: v for i, v in known if i < 20 and i != 8}
+    for q, vector in asked.items():
+        best = sorted((-int(np.dot(v, vector)), i) for i, v in known if i != q and len(v) == len(vector))[:4]
+        assert [(-r.score, r.id) for r in found if r.query_id == q] == best
+    assert {r.query_id for r in found} == set(range(20)) and len(found) == 80
+
+
 def test_shards_are_even_and_mostly_stay(spark):
     rows = spark.range(20_000)
     before, after = (sharding.assign_shards(rows, "id", n).toPandas().set_index("id").sort_index() for n in (24, 25))
