@@ -40,6 +40,14 @@ def test_turnover_plan(spark, small_dir):
            "feed_seq:bigint>" in text
 
 
+def test_turnover_is_not_joined_after_it_is_summed(spark, small_dir):
+    f = FeedTables(spark, small_dir)
+    df = marts.account_turnover(f.postings(), f.accounts(), f.rates(), schemas.RANGE_START, schemas.RANGE_END)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # From the top: a join above the sums would shuffle them again, by account.
+    assert "Join" not in plan[:plan.index("Union")]
+
+
 def test_balance_window_is_partitioned_by_account(spark, small_dir):
     m = analytics.MartFrames(spark, small_dir)
     text = _formatted(m.balances())
