@@ -7,7 +7,7 @@ import re
 
 from ledgerlens import schemas
 from ledgerlens.operators import marts
-from ledgerlens.plans import analytics
+from ledgerlens.plans import analytics, history
 from ledgerlens.sources.feeds import FeedTables
 
 
@@ -48,6 +48,12 @@ def test_turnover_is_not_joined_after_it_is_summed(spark, small_dir):
     assert "Join" not in plan[:plan.index("Union")]
 
 
+def test_statements_shuffle_the_entries_once(spark, small_dir):
+    plan = _plan(history.q_posting_statements(spark, small_dir))
+    assert plan.count("Generate inline") == 2  # the entries, and the legs of the turnover
+    assert plan.count("REPARTITION_BY_COL") == 1 and "_block" not in plan
+
+
 def test_balance_window_is_partitioned_by_account(spark, small_dir):
     m = analytics.MartFrames(spark, small_dir)
     text = _formatted(m.balances())
