@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators.validation import FeedRejected, require_valid
 from ledgerlens.plans.loads import load_detail_layer
 from ledgerlens.runlog import RunLog
-from ledgerlens.sources.csv_feeds import FeedFiles, read_feed_csv
+from ledgerlens.sources.csv_feeds import FeedFiles, read_feed_csv, with_position
 from ledgerlens.sources.warehouse import Warehouse
 
 
@@ -109,3 +110,11 @@ def test_quote_that_never_ends_rejects_the_feed(spark, tmp_path):
     rows, rules = read_feed_csv(spark, f, schemas.FEEDS[schemas.LEDGER])
     with pytest.raises(FeedRejected):
         require_valid(rows, schemas.FEEDS[schemas.LEDGER], rules)
+
+
+@pytest.mark.parametrize("left_out", [None, 7])
+def test_positions_need_no_shuffle_of_the_rows_unless_a_number_is_left_out(spark, left_out):
+    rows = spark.range(0, 40, 1, 4).withColumnRenamed("id", "row").where(~F.col("row").eqNullSafe(F.lit(left_out).cast("long")))
+    placed = with_position(rows, "row", F.floor(F.col("row") / 10), F.col("row"))
+    assert ("Window" in placed._jdf.queryExecution().optimizedPlan().toString()) == (left_out is not None)
+    assert [r["pos"] for r in placed.orderBy("row").collect()] == list(range(rows.count()))
