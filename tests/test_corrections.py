@@ -150,6 +150,19 @@ def test_balance_stream_that_stops_goes_on(spark, monkeypatch, stop_in):
     assert both(wh) == both(full)
 
 
+def test_balance_stream_without_changes_rolls_again_from_the_late_day(spark):
+    landing, checkpoint = fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
+    wh, inputs = Warehouse.fresh(spark, "stream"), example.Inputs(spark, accounts=accounts(spark))
+    for lines in (example.postings(spark), example.postings(spark, LATE)):
+        lines.withColumn("feed_date", F.col("oper_date")).coalesce(1).write.mode("append").parquet(landing)
+        assert streams.stream_balances(spark, wh, landing, checkpoint, inputs.accounts(), inputs.rates(), inputs.balances(),
+                                       JAN1, END, OPEN, keep_changes=False) == []
+    full = Warehouse.fresh(spark, "full")
+    marts.backfill(full, RunLog(full), example.Inputs(
+        spark, accounts=accounts(spark), postings=example.postings(spark).unionByName(example.postings(spark, LATE))), JAN1, END, OPEN)
+    assert both(wh) == both(full) and wh.read(schemas.BALANCE_CHANGES).isEmpty()
+
+
 def test_days_closed_one_by_one_together_or_after_a_stop_are_equal(spark, monkeypatch):
     first, last = D(2018, 1, 13), D(2018, 1, 18)  # account 3 is not valid on the 16th and 17th
     lines = spark.createDataFrame(
