@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
 import example
-from conftest import d
 from ledgerlens import schemas
 from ledgerlens.plans import analytics
 from ledgerlens.schemas import ACTIVE
 
+d = dt.date.fromisoformat
+
 
 def _version(start, end, key, number="30102810000000000001"):
     return d(start), d(end), key, number, ACTIVE, 34, "643"
