@@ -160,7 +160,7 @@ def test_balance_stream_without_changes_rolls_again_from_the_late_day(spark):
     full = Warehouse.fresh(spark, "full")
     marts.backfill(full, RunLog(full), example.Inputs(
         spark, accounts=accounts(spark), postings=example.postings(spark).unionByName(example.postings(spark, LATE))), JAN1, END, OPEN)
-    assert both(wh) == both(full) and wh.read(schemas.BALANCE_CHANGES).isEmpty()
+    assert both(wh) == both(full) and not wh.exists(schemas.BALANCE_CHANGES)
 
 
 def test_days_closed_one_by_one_together_or_after_a_stop_are_equal(spark, monkeypatch):
