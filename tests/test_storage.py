@@ -37,6 +37,18 @@ def test_upsert_keeps_absent_keys_and_is_idempotent(spark):
     assert got == [(1, 1), (2, 21)]
 
 
+def test_posting_refresh_writes_lines_where_they_are_read(spark):
+    wh = Warehouse.fresh(spark, "in-place")
+    amount = F.lit(1).cast(schemas.MONEY)
+    lines = spark.range(0, 6, 1, 3).select(
+        F.lit(D(2018, 1, 9)).alias("oper_date"), F.col("id").alias("credit_account_rk"), F.lit(7).cast("long").alias("debet_account_rk"),
+        amount.alias("credit_amount"), amount.alias("debet_amount"))
+    loads.load_feed(wh, RunLog(wh), schemas.POSTINGS, lines)
+    stored = wh.read(schemas.POSTINGS)
+    assert sorted(r["credit_account_rk"] for r in stored.collect()) == [0, 1, 2, 3, 4, 5]
+    assert len(stored.inputFiles()) == 3  # one per reading task: a shuffle by day would bring them together
+
+
 def test_rejected_feed_leaves_the_table_and_logs_an_error(spark):
     wh = Warehouse.fresh(spark, "reject")
     log = RunLog(wh)
