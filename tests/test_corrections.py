@@ -78,6 +78,44 @@ def test_late_lines_give_the_marts_of_a_full_build(spark, monkeypatch, stop_at):
     assert both(wh) == both(full)
 
 
+@pytest.fixture
+def rebalanced(spark, monkeypatch):
+    """The columns by which rows were rebalanced, in order."""
+    frame, seen = type(spark.range(1)), []
+    hint = frame.hint
+
+    def noted(self, name, *columns):
+        seen.append(columns)
+        return hint(self, name, *columns)
+
+    monkeypatch.setattr(frame, "hint", noted)
+    return seen
+
+
+def test_marts_are_built_without_a_shuffle_for_the_write(spark, rebalanced):
+    wh = Warehouse.fresh(spark, "in-place")
+    inputs = example.Inputs(spark, accounts=accounts(spark))
+    marts.turnover_job(wh, RunLog(wh), inputs, JAN1, END)
+    marts.balance_job(wh, RunLog(wh), inputs, JAN1, END)
+    assert rebalanced == []
+
+
+def test_changes_are_put_into_the_marts_without_a_shuffle_for_the_write(spark, rebalanced):
+    wh = Warehouse.fresh(spark, "in-place")
+    marts.backfill(wh, RunLog(wh), example.Inputs(spark, accounts=accounts(spark)), JAN1, END, OPEN)
+    after = example.Inputs(spark, accounts=accounts(spark), postings=example.postings(spark).unionByName(example.postings(spark, LATE)))
+    rebalanced.clear()
+    restate.restate_marts(wh, RunLog(wh), after, [D(2018, 1, 9)], END)
+    assert ("on_date",) not in rebalanced
+
+
+def test_turnover_stream_updates_days_without_a_shuffle_for_the_write(spark, rebalanced):
+    wh, landing = Warehouse.fresh(spark, "in-place"), fresh_dir(spark, "landing")
+    example.postings(spark).withColumn("feed_date", F.col("oper_date")).write.parquet(landing)
+    streams.stream_turnover(spark, wh, landing, fresh_dir(spark, "checkpoint"), accounts(spark), example.rates(spark), JAN1, END)
+    assert not wh.read(schemas.TURNOVER).isEmpty() and ("on_date",) not in rebalanced
+
+
 def feed(spark, *days):
     rows = [(day, 1, 2, Decimal(1), Decimal(1), day) for day in days]
     return spark.createDataFrame(rows, schemas.FEEDS[schemas.POSTINGS].feed_schema)

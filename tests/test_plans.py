@@ -68,10 +68,9 @@ def test_balance_chain_shuffles_events_and_spells_out_days_last(spark, small_dir
     turnover = marts.account_turnover(f.postings(), accounts, rates, schemas.RANGE_START, schemas.RANGE_END)
     previous = marts.opening_balances(f.balances(), accounts, rates, schemas.OPENING_DAY)
     plan = _plan(marts.roll_balances(accounts, turnover, previous, schemas.RANGE_START, schemas.RANGE_END))
-    # From the top: days are generated after the last exchange, which moves intervals by week.
-    generate, exchange, window = (plan.index(op) for op in ("Generate explode(sequence(greatest", "Exchange hashpartitioning(_week",
-                                                            "Window"))
-    assert generate < exchange < window
+    # From the top: days are generated last, and neither they nor their intervals are shuffled after the chain's windows.
+    generate, window, exchange = (plan.index(op) for op in ("Generate explode(sequence(", "Window", "Exchange"))
+    assert generate < window < exchange
     # All windows of the chain share one exchange of events by account.
     assert not re.search(r"hashpartitioning\(account_rk#\d+L, _run", plan)
     assert "SinglePartition" not in plan
