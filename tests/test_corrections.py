@@ -225,3 +225,19 @@ def test_days_closed_one_by_one_together_or_after_a_stop_are_equal(spark, monkey
         return sorted(map(tuple, wh.read(schemas.DAY_CLOSES).collect())), both(wh)
 
     assert closes(1) == closes(6) == closes(2, stop=True)
+
+
+def test_values_before_a_change_are_joined_only_on_its_days(spark):
+    wh = Warehouse.fresh(spark, "before")
+    marts.backfill(wh, RunLog(wh), example.Inputs(spark, accounts=accounts(spark)), JAN1, END, OPEN)
+    after = example.Inputs(spark, accounts=accounts(spark), postings=example.postings(spark).unionByName(example.postings(spark, LATE)))
+    change = restate.restate_marts(wh, RunLog(wh), after, [D(2018, 1, 9)], END)
+    plan = restate.balances_before(wh, [change])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan[:plan.index("Join")]  # the other days do not pass through the join
+
+
+def test_micro_batches_are_stored_without_a_shuffle(spark, rebalanced):
+    wh, landing = Warehouse.fresh(spark, "in-place"), fresh_dir(spark, "landing")
+    example.postings(spark).withColumn("feed_date", F.col("oper_date")).write.parquet(landing)
+    streams.stream_posting_load(spark, wh, landing, fresh_dir(spark, "checkpoint"))
+    assert wh.read(schemas.POSTINGS).count() == example.postings(spark).count() and rebalanced == []
