@@ -73,6 +73,8 @@ def test_balance_chain_shuffles_events_and_spells_out_days_last(spark, small_dir
     assert generate < window < exchange
     # All windows of the chain share one exchange of events by account.
     assert not re.search(r"hashpartitioning\(account_rk#\d+L, _run", plan)
+    # They also share one sort, so a task holds its events once.
+    assert len(re.findall(r"Sort \[account_rk#\d+L ASC", plan[:exchange])) == 1
     assert "SinglePartition" not in plan
 
 
